@@ -1,0 +1,77 @@
+"""A folder of stored tables whose writes are all-or-nothing.
+
+Each table is written to a fresh attempt folder and only then named in a
+small commit marker, so a reader (or a restarted job) sees either the
+previous complete version or the new complete version, never a partly
+written one.  Uses only the Hadoop file system Spark already has, so the
+folder may live on any shared store Spark can write.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+class TableStore:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        self._Path = jvm.org.apache.hadoop.fs.Path
+        self._fs = self._Path(self.root).getFileSystem(conf)
+
+    def _marker(self, name: str):
+        return self._Path(f"{self.root}/_committed/{name}.json")
+
+    def committed(self, name: str) -> dict | None:
+        """The commit record of a table, or None when no complete version exists."""
+        p = self._marker(name)
+        if not self._fs.exists(p):
+            return None
+        stream = self._fs.open(p)
+        try:
+            reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
+                self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
+            )
+            text = reader.readLine()
+        finally:
+            stream.close()
+        return json.loads(text)
+
+    def path(self, name: str) -> str:
+        rec = self.committed(name)
+        if rec is None:
+            raise FileNotFoundError(f"table {name!r} has no committed version under {self.root}")
+        return rec["path"]
+
+    def read(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(self.path(name))
+
+    def write(self, name: str, df: DataFrame, partition_cols: list[str] | None = None) -> dict:
+        """Write ``df`` as a new version of ``name`` and commit it; returns the commit record."""
+        attempt = f"{self.root}/{name}/attempt={uuid.uuid4().hex}"
+        w = df.write.mode("errorifexists")
+        if partition_cols:
+            w = w.partitionBy(*partition_cols)
+        w.parquet(attempt)
+        rows = self.spark.read.parquet(attempt).count()
+        rec = {"name": name, "path": attempt, "rows": rows}
+        self._commit(name, rec)
+        return rec
+
+    def _commit(self, name: str, rec: dict) -> None:
+        final = self._marker(name)
+        tmp = self._Path(f"{self.root}/_committed/.{name}.{uuid.uuid4().hex}.tmp")
+        out = self._fs.create(tmp, True)
+        try:
+            out.write(bytearray(json.dumps(rec), "utf-8"))
+        finally:
+            out.close()
+        if self._fs.exists(final):
+            self._fs.delete(final, False)
+        if not self._fs.rename(tmp, final):
+            raise OSError(f"could not commit table {name!r}")
