@@ -128,3 +128,271 @@ def payload_report_trimmed(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def refuel_report_trimmed(spark: SparkSession, source_dir: str) -> DataFrame:
     return _fleet(spark, source_dir).refuel_report(trim=True)
+
+
+# analytics
+def fuel_per_tonne_by_excavator(spark: SparkSession, source_dir: str) -> DataFrame:
+    from haulage.plans import analytics
+
+    return analytics.fuel_per_tonne_by_excavator(_fleet(spark, source_dir).round_metrics)
+
+
+def fuel_rate_by_truck_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    from haulage.plans import analytics
+
+    return analytics.fuel_rate_by_truck_day(_fleet(spark, source_dir).round_cycle_fuel)
+
+
+def site_daily_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    from haulage.plans import analytics
+
+    f = _fleet(spark, source_dir)
+    return analytics.site_daily_kpis(f.haul_cycles, f.round_cycle_fuel)
+
+
+def excavator_shift_productivity(spark: SparkSession, source_dir: str) -> DataFrame:
+    from haulage.plans import analytics
+
+    return analytics.excavator_shift_productivity(_fleet(spark, source_dir).cycle_assignments)
+
+
+def idle_share_by_truck(spark: SparkSession, source_dir: str) -> DataFrame:
+    from haulage.plans import analytics
+
+    return analytics.idle_share_by_truck(_fleet(spark, source_dir).haul_cycles)
+
+
+def truck_speed_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    from haulage.plans import analytics
+
+    return analytics.truck_speed_profile(_fleet(spark, source_dir).haul_cycles)
+
+
+def top_trucks_by_payload(spark: SparkSession, source_dir: str) -> DataFrame:
+    from haulage.plans import analytics
+
+    return analytics.top_trucks_by_payload(_fleet(spark, source_dir).haul_cycles)
+
+
+def overload_overspeed_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    from haulage.plans import analytics
+
+    return analytics.overload_overspeed_counts(_fleet(spark, source_dir).wide_payloads)
+
+
+def rolling_weekly_fuel(spark: SparkSession, source_dir: str) -> DataFrame:
+    from haulage.plans import analytics
+
+    return analytics.rolling_weekly_fuel(_fleet(spark, source_dir).refuel_rounds)
+
+
+def refuel_interval_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    from haulage.plans import analytics
+
+    return analytics.refuel_interval_stats(_fleet(spark, source_dir).refuel_rounds)
+
+
+def cycle_time_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    from haulage.plans import analytics
+
+    return analytics.cycle_time_histogram(_fleet(spark, source_dir).haul_cycles)
+
+
+def fuel_allocation_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    from haulage.plans import analytics
+
+    f = _fleet(spark, source_dir)
+    return analytics.fuel_allocation_check(f.refuel_rounds, f.round_cycle_fuel)
+
+
+def cycles_outside_rounds(spark: SparkSession, source_dir: str) -> DataFrame:
+    from haulage.plans import analytics
+
+    f = _fleet(spark, source_dir)
+    return analytics.cycles_outside_rounds(f.haul_cycles, f.refuel_rounds, f.cycles_in_rounds)
+
+
+def unassigned_cycle_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    from haulage.plans import analytics
+
+    return analytics.unassigned_cycle_share(_fleet(spark, source_dir).cycle_assignments)
+
+
+def shift_crossing_cycles(spark: SparkSession, source_dir: str) -> DataFrame:
+    from haulage.plans import analytics
+
+    return analytics.shift_crossing_cycles(_fleet(spark, source_dir).haul_cycles)
+
+
+def idle_assignments(spark: SparkSession, source_dir: str) -> DataFrame:
+    from haulage.plans import analytics
+
+    f = _fleet(spark, source_dir)
+    return analytics.idle_assignments(f.shift_assignments, f.haul_cycles)
+
+
+def truck_day_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    from haulage.plans import analytics
+
+    f = _fleet(spark, source_dir)
+    return analytics.truck_day_summary(f.refuel_events, f.haul_cycles, f.roster_shift_windows)
+
+
+# data quality
+def quarantine_rejected_refuels(spark: SparkSession, source_dir: str) -> DataFrame:
+    from haulage.plans import diagnostics
+
+    return diagnostics.quarantine_rejected_refuels(_fleet(spark, source_dir).raw.refuel_log)
+
+
+def quarantine_rejected_readings(spark: SparkSession, source_dir: str) -> DataFrame:
+    from haulage.plans import diagnostics
+
+    f = _fleet(spark, source_dir)
+    return diagnostics.quarantine_rejected_readings(f.raw.truck_readings, f.truck_dimension)
+
+
+def late_arrival_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    from haulage.plans import diagnostics
+
+    f = _fleet(spark, source_dir)
+    return diagnostics.late_arrival_report(f.raw.refuel_log, f.raw.truck_readings)
+
+
+def conflicting_readings_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    from haulage.plans import diagnostics
+
+    return diagnostics.conflicting_readings_report(_fleet(spark, source_dir).clean_truck_readings)
+
+
+def reading_volume_by_unit(spark: SparkSession, source_dir: str) -> DataFrame:
+    from haulage.plans import diagnostics
+
+    return diagnostics.reading_volume_by_unit(_fleet(spark, source_dir).raw.truck_readings)
+
+
+def unregistered_telemetry_units(spark: SparkSession, source_dir: str) -> DataFrame:
+    from haulage.plans import diagnostics
+
+    f = _fleet(spark, source_dir)
+    return diagnostics.unregistered_telemetry_units(f.wide_payloads, f.truck_dimension)
+
+
+def unknown_refuel_trucks(spark: SparkSession, source_dir: str) -> DataFrame:
+    from haulage.plans import diagnostics
+
+    f = _fleet(spark, source_dir)
+    return diagnostics.unknown_refuel_trucks(f.refuel_events, f.truck_dimension)
+
+
+def approx_distinct_trucks_per_site_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    from haulage.plans import diagnostics
+
+    return diagnostics.approx_distinct_trucks_per_site_day(_fleet(spark, source_dir).clean_truck_readings)
+
+
+def register_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    from haulage.plans import units
+
+    return units.register_conflicts(_fleet(spark, source_dir).truck_dimension)
+
+
+# general table operators
+def register_filter(spark: SparkSession, source_dir: str) -> DataFrame:
+    from haulage.plans import general
+
+    return general.register_filter(_fleet(spark, source_dir).clean_unit_register)
+
+
+def model_name_replacement(spark: SparkSession, source_dir: str) -> DataFrame:
+    from haulage.plans import general
+
+    return general.model_name_replacement(_fleet(spark, source_dir).clean_crew_roster)
+
+
+def code_pattern_replacement(spark: SparkSession, source_dir: str) -> DataFrame:
+    from haulage.plans import general
+
+    return general.code_pattern_replacement(_fleet(spark, source_dir).clean_crew_roster)
+
+
+def cycle_flags_as_text(spark: SparkSession, source_dir: str) -> DataFrame:
+    from haulage.plans import general
+
+    return general.cycle_flags_as_text(_fleet(spark, source_dir).haul_cycles)
+
+
+def stack_truck_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    from haulage.plans import general
+
+    f = _fleet(spark, source_dir)
+    return general.stack_truck_events(f.refuel_events, f.haul_cycles)
+
+
+def distinct_truck_sightings(spark: SparkSession, source_dir: str) -> DataFrame:
+    from haulage.plans import general
+
+    f = _fleet(spark, source_dir)
+    return general.distinct_truck_sightings(f.truck_dimension, f.roster_shift_windows, f.refuel_events)
+
+
+def payload_quartiles_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    from haulage.plans import general
+
+    return general.payload_quartiles_approx(_fleet(spark, source_dir).haul_cycles)
+
+
+def payload_outlier_filter(spark: SparkSession, source_dir: str) -> DataFrame:
+    from haulage.plans import general
+
+    return general.payload_outlier_filter(_fleet(spark, source_dir).haul_cycles)
+
+
+def latest_refuel_per_truck(spark: SparkSession, source_dir: str) -> DataFrame:
+    from haulage.plans import refuels
+
+    return refuels.latest_refuel_per_truck(_fleet(spark, source_dir).refuel_events)
+
+
+# models and detectors
+def unit_identity_resolution(spark: SparkSession, source_dir: str) -> DataFrame:
+    from haulage.plans import models
+
+    return models.unit_identity_resolution(_fleet(spark, source_dir).clean_unit_register)
+
+
+def excavator_model_fuel_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    from haulage.plans import models
+
+    return models.excavator_model_fuel_rates(_fleet(spark, source_dir).round_cycle_fuel)
+
+
+def truck_fuel_burn_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    from haulage.plans import models
+
+    return models.truck_fuel_burn_model(_fleet(spark, source_dir).cycles_in_rounds)
+
+
+def suspect_missing_refuels(spark: SparkSession, source_dir: str) -> DataFrame:
+    from haulage.plans import models
+
+    return models.suspect_missing_refuels(_fleet(spark, source_dir).refuel_rounds)
+
+
+def payload_anomaly_detection(spark: SparkSession, source_dir: str) -> DataFrame:
+    from haulage.plans import models
+
+    return models.payload_anomaly_detection(_fleet(spark, source_dir).haul_cycles)
+
+
+def fuel_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    from haulage.plans import models
+
+    return models.fuel_demand_forecast(_fleet(spark, source_dir).refuel_events)
+
+
+def shift_calendar_inference(spark: SparkSession, source_dir: str) -> DataFrame:
+    from haulage.plans import models
+
+    f = _fleet(spark, source_dir)
+    return models.shift_calendar_inference(f.roster_shift_windows, f.refuel_events, f.wide_payloads, f.clean_shift_calendar)

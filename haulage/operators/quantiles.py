@@ -84,14 +84,15 @@ def iqr_filter(
         q = approx_quantiles(df, group, value_col, probs, names, accuracy)
     lo = F.col("_q1") - F.lit(k) * (F.col("_q3") - F.col("_q1"))
     hi = F.col("_q3") + F.lit(k) * (F.col("_q3") - F.col("_q1"))
-    bounds = q.select(*group, lo.alias("_lo"), hi.alias("_hi"))
+    side = [f"_g{i}" for i in range(len(group))]
+    bounds = q.select(*[F.col(g).alias(sname) for g, sname in zip(group, side)], lo.alias("_lo"), hi.alias("_hi"))
     if not group:
         lo_s = bounds.select("_lo").scalar()
         hi_s = bounds.select("_hi").scalar()
         return df.where(F.col(value_col).between(lo_s, hi_s))
     cond = None
-    for g in group:
-        e = df[g].eqNullSafe(bounds[g])
+    for g, sname in zip(group, side):
+        e = F.col(g).eqNullSafe(F.col(sname))
         cond = e if cond is None else cond & e
     joined = df.join(bounds, cond, "inner")
-    return joined.where(F.col(value_col).between(F.col("_lo"), F.col("_hi"))).select(*[df[c] for c in df.columns])
+    return joined.where(F.col(value_col).between(F.col("_lo"), F.col("_hi"))).select(*df.columns)
