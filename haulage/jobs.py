@@ -396,3 +396,34 @@ def shift_calendar_inference(spark: SparkSession, source_dir: str) -> DataFrame:
 
     f = _fleet(spark, source_dir)
     return models.shift_calendar_inference(f.roster_shift_windows, f.refuel_events, f.wide_payloads, f.clean_shift_calendar)
+
+
+# stored jobs: outputs go to a new folder under the session's checkpoint root
+def daily_fuel_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    from haulage.plans.daily import input_paths, run_daily_job
+    from haulage.session import work_folder
+
+    return run_daily_job(spark, input_paths(source_dir), work_folder(spark, "daily-fuel-job"))
+
+
+def report_csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    from haulage.plans.exports import export_reports_csv
+    from haulage.session import work_folder
+
+    f = _fleet(spark, source_dir)
+    reports = {"fuel_ratio": f.fuel_ratio_report(), "payload": f.payload_report(), "refuel": f.refuel_report()}
+    return export_reports_csv(spark, reports, work_folder(spark, "report-csv"))
+
+
+def partitioned_cycle_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    from haulage.plans.exports import store_cycles_partitioned
+    from haulage.session import work_folder
+
+    return store_cycles_partitioned(_fleet(spark, source_dir).haul_cycles, work_folder(spark, "cycle-store"))
+
+
+def dataset_format_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
+    from haulage.plans.exports import format_roundtrip
+    from haulage.session import work_folder
+
+    return format_roundtrip(spark, _fleet(spark, source_dir).refuel_rounds, work_folder(spark, "format-roundtrip"))

@@ -40,7 +40,10 @@ class TableStore:
             text = reader.readLine()
         finally:
             stream.close()
-        return json.loads(text)
+        try:
+            return json.loads(text) if text else None
+        except ValueError:
+            return None
 
     def path(self, name: str) -> str:
         rec = self.committed(name)
@@ -51,27 +54,45 @@ class TableStore:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
-    def write(self, name: str, df: DataFrame, partition_cols: list[str] | None = None) -> dict:
-        """Write ``df`` as a new version of ``name`` and commit it; returns the commit record."""
+    def write(self, name: str, df: DataFrame, partition_cols: list[str] | None = None, tag: str = "") -> dict:
+        """Write ``df`` as a new version of ``name`` and commit it; returns the commit record.
+
+        Earlier versions stay in place (readers of the previous commit are
+        never disturbed); their retention is left to the store's lifecycle
+        policy.
+        """
         attempt = f"{self.root}/{name}/attempt={uuid.uuid4().hex}"
         w = df.write.mode("errorifexists")
         if partition_cols:
             w = w.partitionBy(*partition_cols)
         w.parquet(attempt)
         rows = self.spark.read.parquet(attempt).count()
-        rec = {"name": name, "path": attempt, "rows": rows}
+        rec = {"name": name, "path": attempt, "rows": rows, "tag": tag}
         self._commit(name, rec)
         return rec
 
     def _commit(self, name: str, rec: dict) -> None:
-        final = self._marker(name)
-        tmp = self._Path(f"{self.root}/_committed/.{name}.{uuid.uuid4().hex}.tmp")
-        out = self._fs.create(tmp, True)
+        # The marker is one short line replaced in place; a torn write reads
+        # back as invalid and counts as "not committed".
+        out = self._fs.create(self._marker(name), True)
         try:
-            out.write(bytearray(json.dumps(rec), "utf-8"))
+            out.write(bytearray(json.dumps(rec) + "\n", "utf-8"))
         finally:
             out.close()
-        if self._fs.exists(final):
-            self._fs.delete(final, False)
-        if not self._fs.rename(tmp, final):
-            raise OSError(f"could not commit table {name!r}")
+
+    def fingerprint(self, paths: list[str]) -> str:
+        """A digest of the input files' names, sizes and modification times."""
+        import hashlib
+
+        h = hashlib.sha256()
+        for p in sorted(paths):
+            path = self._Path(p)
+            fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+            it = fs.listFiles(path, True)
+            entries = []
+            while it.hasNext():
+                st = it.next()
+                entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+            for e in sorted(entries):
+                h.update(e.encode("utf-8"))
+        return h.hexdigest()
