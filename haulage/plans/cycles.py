@@ -66,7 +66,7 @@ CYCLE_COLUMNS = (
 SHIFT_HOURS = 12
 
 
-def wide_payloads(readings: DataFrame) -> DataFrame:
+def wide_payloads(readings: DataFrame, fill: bool = True) -> DataFrame:
     """One wide row per serial, model, customer and cycle start (nulls are values).
 
     Serials lose one trailing ``.0``.  Each known parameter takes its
@@ -81,11 +81,22 @@ def wide_payloads(readings: DataFrame) -> DataFrame:
         "parameter_name",
         "parameter_values",
         PARAMETER_COLUMNS,
-        fill={c: 0.0 for c in MEASURE_COLUMNS},
+        fill={c: 0.0 for c in MEASURE_COLUMNS} if fill else None,
     )
     return wide.select(*WIDE_INDEX, *MEASURE_COLUMNS, *OTHER_PARAMETER_COLUMNS)
 
 
+def fill_measures(wide: DataFrame) -> DataFrame:
+    """Missing measure readings count as 0."""
+    return wide.na.fill(0.0, list(MEASURE_COLUMNS))
+
+
+def combine_wide(parts: DataFrame) -> DataFrame:
+    """Combine unfilled wide rows of the same cycle (greatest reading wins), as the pivot would."""
+    cols = [*MEASURE_COLUMNS, *OTHER_PARAMETER_COLUMNS]
+    return parts.groupBy(*WIDE_INDEX).agg(*[F.max(c).alias(c) for c in cols])
+
+
 def shift_of_start(start: F.Column, h1: F.Column, h2: F.Column) -> dict[str, F.Column]:
     """Shift number, work date and shift window of a cycle that starts at ``start``.
 
@@ -121,7 +132,7 @@ def cycle_shift_classification(wide: DataFrame, calendar: DataFrame) -> DataFram
     )
 
 
-def haul_cycles(wide: DataFrame, trucks: DataFrame, calendar: DataFrame) -> DataFrame:
+def haul_cycles(wide: DataFrame, trucks: DataFrame, calendar: DataFrame, keep_customer_name: bool = False) -> DataFrame:
     """Haul cycles of registered trucks: start, end at the next start, shift window and measures.
 
     The end is the next greater start of the same serial, model and
@@ -157,5 +168,6 @@ def haul_cycles(wide: DataFrame, trucks: DataFrame, calendar: DataFrame) -> Data
         s["shift_start_time"].alias("shift_start_time"),
         s["shift_end_time"].alias("shift_end_time"),
         *MEASURE_COLUMNS,
+        *(["customer_name"] if keep_customer_name else []),
     )
     return out.distinct()
