@@ -35,6 +35,18 @@ def has_text(c: Column | str) -> Column:
     return c.isNotNull() & ~F.trim(c).isin(*MISSING_TEXTS)
 
 
+def unquoted_text(c: Column | str) -> Column:
+    """:func:`normalize_text` without lower-casing, for values that are parsed as numbers or times.
+
+    Case cannot change such a parse (digits, separators; ``nan`` and
+    ``NaN`` are both rejected), so the costly lower-casing is skipped.
+    """
+    c = as_col(c)
+    return F.when(c.isNull() | F.trim(c).isin(*MISSING_TEXTS), F.lit(None).cast("string")).otherwise(
+        F.trim(strip_edge_quotes(c))
+    )
+
+
 def strip_edge_quotes(c: Column | str) -> Column:
     """Remove one quote at the very start and one at the very end, if present."""
     return F.regexp_replace(as_col(c), EDGE_QUOTES, "")

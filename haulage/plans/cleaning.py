@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from haulage.functions.text import unquoted_text
 from haulage.functions import (
     has_text,
     normalize_text,
@@ -146,11 +147,12 @@ def typed_readings(raw: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     for c in extra:
         mapping[c] = c
     df = select_by_header(raw, mapping, required=True)
-    df = df.withColumns({c: normalize_text(F.col(c)) for c in TRUCK_READINGS_COLUMNS.values()})
+    texts = ["customer_name", "dumptruck_serial_number", "dumptruck_model", "parameter_name"]
     return df.withColumns(
         {
-            "cycle_start_time": parse_timestamp_ymd_hms(F.col("cycle_start_time")),
-            "parameter_values": parse_decimal(F.col("parameter_values")),
+            **{c: normalize_text(F.col(c)) for c in texts},
+            "cycle_start_time": parse_timestamp_ymd_hms(unquoted_text(F.col("cycle_start_time"))),
+            "parameter_values": parse_decimal(unquoted_text(F.col("parameter_values"))),
         }
     )
 
@@ -164,8 +166,8 @@ def _readings_with_values(raw: DataFrame) -> DataFrame:
         _any_value(
             [has_text(F.col(c)) for c in texts]
             + [
-                parse_timestamp_ymd_hms(normalize_text(F.col("ValueDate"))).isNotNull(),
-                parse_decimal(normalize_text(F.col("ParameterValues"))).isNotNull(),
+                parse_timestamp_ymd_hms(unquoted_text(F.col("ValueDate"))).isNotNull(),
+                parse_decimal(unquoted_text(F.col("ParameterValues"))).isNotNull(),
             ]
         )
     )

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulage.plans import cleaning, cycles, fuel, refuels, reports, roster, units
+from haulage.plans.raw import LARGE_TABLES
 from haulage.sources.io import raw_table_path, read_raw_table
 from haulage.sources.schemas import RAW_TABLES
 from haulage.sources.store import TableStore
@@ -63,7 +64,7 @@ def run_daily_job(
     """
     store = TableStore(spark, output_root)
     tag = store.fingerprint([inputs[t] for t in RAW_TABLES]) + (":trim" if trim else "")
-    raw = {t: read_raw_table(spark, inputs[t], t, fmt) for t in RAW_TABLES}
+    raw = {t: read_raw_table(spark, inputs[t], t, fmt, spread=t in LARGE_TABLES) for t in RAW_TABLES}
     calendar = cleaning.clean_shift_calendar(raw["shift_calendar"])
 
     def rd(name: str) -> DataFrame:

@@ -8,6 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from haulage.sources.io import raw_table_path, read_raw_table
 
+# Exports large enough to spread over the cluster when they arrive in few
+# splits; the others are small (register, calendar) or grow only with
+# fleet size times days (roster, refuel log).
+LARGE_TABLES = ("truck_readings",)
+
 
 @dataclass(frozen=True)
 class RawTables:
@@ -24,7 +29,7 @@ def load_raw(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> RawT
     """Read ``<source_dir>/<table>.<fmt>`` for each raw export under its declared schema."""
 
     def rd(name: str) -> DataFrame:
-        return read_raw_table(spark, raw_table_path(source_dir, name, fmt), name, fmt)
+        return read_raw_table(spark, raw_table_path(source_dir, name, fmt), name, fmt, spread=name in LARGE_TABLES)
 
     return RawTables(
         unit_register=rd("unit_register"),
@@ -36,4 +41,4 @@ def load_raw(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> RawT
 
 
 def load_one(spark: SparkSession, source_dir: str, table: str, fmt: str = "parquet") -> DataFrame:
-    return read_raw_table(spark, raw_table_path(source_dir, table, fmt), table, fmt)
+    return read_raw_table(spark, raw_table_path(source_dir, table, fmt), table, fmt, spread=table in LARGE_TABLES)

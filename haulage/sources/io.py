@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from haulage.sources.schemas import raw_schema
 
@@ -21,7 +21,6 @@ CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": '""',
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -39,6 +38,11 @@ def read_parquet(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
     return spark.read.parquet(*paths)
 
 
+# Marker the reader gives a quoted empty field ("") so that it stays apart
+# from an unquoted empty field (null); it is turned back into empty text.
+_EMPTY_MARK = "\u0001"
+
+
 def read_csv(
     spark: SparkSession,
     path: str | Sequence[str],
@@ -48,14 +52,23 @@ def read_csv(
     """Read headed CSV.  With a schema there is no type inference and headers are checked.
 
     Without one every column is text; inference is never used, since it
-    turns clock texts like ``9.50`` into numbers.
+    turns clock texts like ``9.50`` into numbers.  An empty field reads as
+    null and a quoted empty field as empty text.
     """
-    opts = dict(CSV_OPTIONS, header=str(header).lower())
+    opts = dict(CSV_OPTIONS, header=str(header).lower(), emptyValue=_EMPTY_MARK)
     reader = spark.read.options(**opts)
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", "false")
     paths = [path] if isinstance(path, str) else list(path)
-    return reader.csv(paths)
+    df = reader.csv(paths)
+    return df.select(
+        *[
+            F.when(F.col(f"`{f.name}`") == F.lit(_EMPTY_MARK), F.lit("")).otherwise(F.col(f"`{f.name}`")).alias(f.name)
+            if isinstance(f.dataType, StringType)
+            else F.col(f"`{f.name}`")
+            for f in df.schema.fields
+        ]
+    )
 
 
 def read_dataset(
@@ -131,7 +144,7 @@ def read_raw_table(
 
     schema = raw_schema(table)
     if fmt == "csv":
-        df = spark.read.options(**CSV_OPTIONS).csv(path)
+        df = read_csv(spark, path)
     else:
         df = read_dataset(spark, path, fmt)
     mapping = {f.name: f.name for f in schema.fields}
