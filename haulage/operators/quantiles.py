@@ -87,9 +87,8 @@ def iqr_filter(
     side = [f"_g{i}" for i in range(len(group))]
     bounds = q.select(*[F.col(g).alias(sname) for g, sname in zip(group, side)], lo.alias("_lo"), hi.alias("_hi"))
     if not group:
-        lo_s = bounds.select("_lo").scalar()
-        hi_s = bounds.select("_hi").scalar()
-        return df.where(F.col(value_col).between(lo_s, hi_s))
+        both = bounds.select(F.struct("_lo", "_hi").alias("_b")).scalar()
+        return df.where(F.col(value_col).between(both.getField("_lo"), both.getField("_hi")))
     cond = None
     for g, sname in zip(group, side):
         e = F.col(g).eqNullSafe(F.col(sname))

@@ -30,8 +30,10 @@ def with_neighbour(
     step = F.lead if direction == "next" else F.lag
     edge_fn = F.min if direction == "next" else F.max  # value seen from the neighbouring day
 
-    # One exchange on (keys, day) serves both the window and the per-day
-    # summary, so the input is computed once.
+    # Rows partitioned on (keys, day) feed both the window and the per-day
+    # summary.  The summary branch needs only the keys and times, so when the
+    # input is a stored table (as in the daily batch) it re-reads just those
+    # columns.
     x = df.withColumn("_day", F.to_date(F.col(order_col))).repartition(*keys, "_day")
     within = Window.partitionBy(*keys, "_day").orderBy(order_col)
     x = x.withColumn("_near", step(F.col(order_col)).over(within))
