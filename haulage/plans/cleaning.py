@@ -196,3 +196,17 @@ def clean_shift_calendar(raw: DataFrame) -> DataFrame:
     df = _normalised(raw, SHIFT_CALENDAR_COLUMNS, text_cols=["customer"])
     df = df.withColumns({h: F.col(h).cast("int") for h in ("shift_1_hour", "shift_2_hour")})
     return df.distinct()
+
+
+def store_readings_by_file(cleaned_by_file: DataFrame, path: str) -> None:
+    """Store per-file cleaned telemetry as one table partitioned by export file.
+
+    Rewriting replaces only the files present in ``cleaned_by_file``, so a
+    re-delivered export replaces its own partition.
+    """
+    (
+        cleaned_by_file.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("source_file")
+        .parquet(path)
+    )

@@ -70,3 +70,16 @@ def test_top_trucks_and_flags(fleet):
 def test_suspect_missing_refuels(fleet):
     # rounds of 12.5 h and 10.5 h: the lower median is 10.5, nothing is twice as long
     assert models.suspect_missing_refuels(fleet.refuel_rounds).count() == 0
+
+
+def test_readings_by_file_store(spark, fleet, tmp_path):
+    from pyspark.sql import functions as F
+
+    from haulage.plans.cleaning import clean_readings_by_file, store_readings_by_file
+
+    by_file = clean_readings_by_file(fleet.raw.truck_readings)
+    store_readings_by_file(by_file, str(tmp_path / "by_file"))
+    back = spark.read.parquet(str(tmp_path / "by_file"))
+    assert back.count() == by_file.count()
+    assert back.select("source_file").distinct().collect()[0][0] == "haul_log_20240302.csv"
+    assert back.where(F.col("parameter_name") == "payload").count() == 7
