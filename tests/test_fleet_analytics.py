@@ -83,3 +83,46 @@ def test_readings_by_file_store(spark, fleet, tmp_path):
     assert back.count() == by_file.count()
     assert back.select("source_file").distinct().collect()[0][0] == "haul_log_20240302.csv"
     assert back.where(F.col("parameter_name") == "payload").count() == 7
+
+
+def test_excavator_model_rates_match_numpy(fleet):
+    import numpy as np
+
+    rows = fleet.round_cycle_fuel.collect()
+    rounds = sorted({(r.refuel_round_start_time, r.refuel_round_end_time) for r in rows})
+    terms = sorted({r.excavator_model for r in rows}, key=lambda m: (m is not None, m or ""))
+    x = np.zeros((len(rounds), len(terms)))
+    y = np.zeros(len(rounds))
+    for r in rows:
+        i = rounds.index((r.refuel_round_start_time, r.refuel_round_end_time))
+        x[i, terms.index(r.excavator_model)] += r.cycle_time_hours
+        y[i] = r.refuel_qty
+    want = dict(zip(terms, np.linalg.pinv(x) @ y))
+    got = {r.excavator_model: (r.litres_per_hour, r.rounds) for r in models.excavator_model_fuel_rates(fleet.round_cycle_fuel).collect()}
+    assert set(got) == set(want)
+    for m, (rate, n) in got.items():
+        assert abs(rate - want[m]) < 1e-6
+        assert n == int((x[:, terms.index(m)] > 0).sum())
+
+
+def test_unit_identity_groups(spark):
+    from haulage.plans.cleaning import clean_unit_register
+    from haulage.sources.schemas import RAW_SCHEMAS
+
+    # made-up register: one machine under two codes, one code with two serials
+    rows = [
+        ("101", "HD785-7", "9001", "North Pit", "NP"),
+        ("101.0", "HD785-7", "9001.0", "North Pit", "NP"),
+        ("A7", "HD785-7", "9001", "South Pit", "SP"),
+        ("202", "HD785-7", "9002", "South Pit", "SP"),
+        ("202", "HD785-7", "9003", "South Pit", "SP"),
+        (None, "HD785-7", "9004", "South Pit", "SP"),
+    ]
+    reg = clean_unit_register(spark.createDataFrame(rows, RAW_SCHEMAS["unit_register"]))
+    got = {(r.unit_code, r.unit_serial_number): (r.group_id, r.group_codes, r.group_serials) for r in models.unit_identity_resolution(reg).collect()}
+    assert got == {
+        ("101", "9001"): ("101", 2, 1),
+        ("a7", "9001"): ("101", 2, 1),
+        ("202", "9002"): ("202", 1, 2),
+        ("202", "9003"): ("202", 1, 2),
+    }
