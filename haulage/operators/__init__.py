@@ -27,6 +27,7 @@ from haulage.operators.intervals import contained_join
 from haulage.operators.allocation import share_by_weight
 from haulage.operators.quantiles import approx_quantiles, exact_quantiles, iqr_filter
 from haulage.operators.pivot import long_to_wide
+from haulage.operators.standard import cast_columns, standard_clean
 
 __all__ = [
     "clean_column_names",
@@ -49,4 +50,6 @@ __all__ = [
     "exact_quantiles",
     "iqr_filter",
     "long_to_wide",
+    "cast_columns",
+    "standard_clean",
 ]

@@ -168,3 +168,40 @@ def test_pooled_ols_least_norm(spark):
     X = np.array([[1.0, 1.0, 0.5], [2.0, 2.0, 0.5], [3.0, 3.0, 0.5]])
     b = np.linalg.pinv(X) @ np.array([10.0, 21.0, 29.0])
     assert np.allclose([got["a"], got["b"], got[None]], b, atol=1e-6)
+
+
+def test_standard_clean_matches_fleet_cleaner(spark):
+    from haulage.operators import standard_clean
+    from haulage.plans.cleaning import clean_refuel_log
+    from haulage.sources.schemas import RAW_SCHEMAS
+
+    # made-up refuel rows: a corrected entry, a copy, a blank row, a row without clock
+    rows = [
+        ("101", "2024-03-01", "18.30", "2", "-200", "North_Pit", "f1.csv"),
+        ("101", "2024-03-01", "18.30", "2", "-900", "North_Pit", "f1.csv"),
+        ("101", "2024-03-01", "18.30", "2", "-900", "North_Pit", "f2.csv"),
+        (None, None, None, None, None, None, "f2.csv"),
+        ("102", "2024-03-01", None, "1", "-5", "North_Pit", "f2.csv"),
+        (" '103' ", "2024-03-02 00:00:00", "7.3", "NS", "-1.5", "South_Pit", "f2.csv"),
+    ]
+    raw = spark.createDataFrame(rows, RAW_SCHEMAS["refuel_log"])
+    generic = standard_clean(
+        raw.drop("source_file"),
+        col_names={"DumptruckCode": "dumptruck_code", "RefuelDate": "refuel_date", "RefuelTime": "refuel_time_offset",
+                   "RefuelShift": "refuel_shift", "RefuelQuantity": "refuel_qty", "SourceCustomer": "customer"},
+        dtype={"refuel_date": "datetime64[ns]", "refuel_qty": "float64"},
+        primary_keys=["dumptruck_code", "refuel_time_offset", "refuel_date"],
+        usecols=["dumptruck_code", "refuel_date", "refuel_time_offset", "refuel_shift", "refuel_qty", "customer"],
+    )
+    assert sorted(map(tuple, generic.collect())) == sorted(map(tuple, clean_refuel_log(raw).collect()))
+
+
+def test_cast_columns_rejects_unknown_type(spark):
+    import pytest
+
+    from haulage.operators import cast_columns
+
+    df = spark.createDataFrame([("12.0", "x")], "a string, b string")
+    assert cast_columns(df, {"a": "int64", "zz": "float"}).collect()[0].a == 12
+    with pytest.raises(ValueError):
+        cast_columns(df, {"b": "decimal"})
