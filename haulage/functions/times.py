@@ -80,7 +80,13 @@ def shift_window_start(day: Column | str, shift: Column | str, h1: Column | str,
 
 
 def format_timestamp(c: Column | str) -> Column:
-    return F.date_format(as_col(c), TIMESTAMP_TEXT)
+    """A zone-free time as ``yyyy-MM-dd HH:mm:ss``.
+
+    Taken from the value's own text form rather than ``date_format``, which
+    goes through the session time zone and would move a wall-clock time that
+    falls in a daylight-saving gap.
+    """
+    return F.substring(as_col(c).cast("timestamp_ntz").cast("string"), 1, len("yyyy-MM-dd HH:mm:ss"))
 
 
 def interval_id(start: Column | str, end: Column | str) -> Column:
@@ -88,12 +94,16 @@ def interval_id(start: Column | str, end: Column | str) -> Column:
     return F.concat_ws("__", format_timestamp(start), format_timestamp(end))
 
 
+def _micros_between(start: Column | str, end: Column | str) -> Column:
+    # Wall-clock difference of zone-free times: no session time zone, no daylight-saving jump.
+    return F.timestamp_diff("MICROSECOND", as_col(start), as_col(end))
+
+
 def hours_between(start: Column | str, end: Column | str) -> Column:
-    """Exact elapsed hours between two timestamps, as a double."""
-    micros = F.unix_micros(as_col(end).cast("timestamp")) - F.unix_micros(as_col(start).cast("timestamp"))
-    return micros / F.lit(3_600_000_000.0)
+    """Elapsed wall-clock hours between two times, as a double."""
+    return _micros_between(start, end) / F.lit(3_600_000_000.0)
 
 
 def minutes_between(start: Column | str, end: Column | str) -> Column:
-    micros = F.unix_micros(as_col(end).cast("timestamp")) - F.unix_micros(as_col(start).cast("timestamp"))
-    return micros / F.lit(60_000_000.0)
+    """Elapsed wall-clock minutes between two times, as a double."""
+    return _micros_between(start, end) / F.lit(60_000_000.0)

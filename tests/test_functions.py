@@ -50,3 +50,27 @@ def test_dates(spark):
 
 def test_decimal(spark):
     assert one_col(spark, ["1.5", "-2", "n/a", "nan", "inf", "", "1e3"], parse_decimal) == [1.5, -2.0, None, None, None, None, 1000.0]
+
+
+def test_hours_between_ignores_session_zone(spark):
+    from haulage.functions import hours_between
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
+    try:
+        df = spark.createDataFrame([(dt(2025, 3, 9, 1), dt(2025, 3, 9, 3))], "a timestamp_ntz, b timestamp_ntz")
+        assert df.select(hours_between("a", "b")).collect()[0][0] == 2.0
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_interval_id_ignores_session_zone(spark):
+    from haulage.functions import interval_id
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
+    try:
+        df = spark.createDataFrame([(dt(2025, 3, 9, 2, 30), None)], "a timestamp_ntz, b timestamp_ntz")
+        assert df.select(interval_id("a", "b")).collect()[0][0] == "2025-03-09 02:30:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
