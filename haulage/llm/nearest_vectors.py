@@ -117,10 +117,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "
     distinct = least(least(rows.withColumn("part", part), "vector", "part"), "vector").groupBy("vector").agg(F.sort_array(F.collect_list("id")).alias("ids"))
 
     size = rows.agg(F.count("*").alias("n"), F.max(F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x))).alias("longest")).first()
-    found = T.StructType([T.StructField("vector", T.ArrayType(T.DoubleType())), T.StructField("id", kind), T.StructField("score", T.DoubleType())])
     if not size.n:
-        empty = spark.createDataFrame([], found)
-        return empty.select(F.col("id").alias("query_id"), F.lit(1).alias("rank"), F.col("id").alias(id_col), "score")
+        return rows.select(F.col("id").alias("query_id"), F.lit(1).alias("rank"), F.col("id").alias(id_col), F.lit(0.0).alias("score"))
     sample = np.stack(rows.orderBy(F.xxhash64("id")).limit(SAMPLE).toPandas().vector.map(np.asarray))
     lists = max(1, min(MOST_LISTS, size.n // LIST_SIZE, len(sample) // 4))
     shards = max(1, round(size.n / (4 * LIST_SIZE * lists)))
@@ -140,8 +138,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "
 
     add = lambda frame, name, type_: T.StructType([*frame.schema.fields, T.StructField(name, type_)])
     listed = distinct.mapInPandas(place(LISTED_RATIO, True), add(distinct, "list", T.LongType())).withColumn("shard", F.pmod(F.xxhash64("vector"), F.lit(shards)))
-    wanted = asked.select("vector").distinct()
+    # Equal queries are searched once, under the least of their ids.
+    wanted = asked.groupBy("vector").agg(F.min("id").alias("query"))
     sought = wanted.mapInPandas(place(SEARCHED_RATIO, False), add(wanted, "list", T.LongType())).withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))))
+    hits = T.ArrayType(T.StructType([T.StructField("far", T.DoubleType()), T.StructField("id", kind)]))
 
     def search(queries: pd.DataFrame, vectors: pd.DataFrame) -> pd.DataFrame:
         out = []
@@ -149,21 +149,20 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "
             vectors = vectors.assign(first=vectors.ids.str[0]).sort_values("first")
             matrix, ids = np.stack(vectors.vector), vectors.ids.to_numpy()
             for at in range(0, len(queries), ROWS):
-                own = queries.vector.iloc[at : at + ROWS]
-                for vector, scores in zip(own, np.stack(own) @ matrix.T, strict=True):
+                part = queries.iloc[at : at + ROWS]
+                own = np.stack(part.vector)
+                for query, vector, scores in zip(part["query"], own, own @ matrix.T, strict=True):
                     rows = np.argsort(-scores, kind="stable")[: k + 1]
-                    best = sorted((-scores[r], i) for r in rows for i in ids[r])[: k + 1]
-                    out += [(vector, i, -s) for s, i in best]
-        return pd.DataFrame(out, columns=["vector", "id", "score"])
-
-    near = sought.groupBy("list", "shard").cogroup(listed.groupBy("list", "shard")).applyInPandas(search, found)
-    once = near.groupBy("vector", "id").agg(F.max("score").alias("score"))
-    order = (F.desc("score"), F.asc("id"))
-    best = once.withColumn("n", F.row_number().over(W.partitionBy("vector").orderBy(*order))).where(F.col("n") <= k + 1).groupBy("vector").agg(F.collect_list(F.struct("score", "id")).alias("found"))
-    matched = asked.withColumnRenamed("id", "query_id").join(best, "vector")
-    others = F.filter("found", lambda x: x.id != F.col("query_id"))
-    ordered = F.slice(F.array_sort(others, lambda a, b: F.when((a.score > b.score) | ((a.score == b.score) & (a.id < b.id)), -1).otherwise(1)), 1, k)
-    return matched.select("query_id", F.posexplode(ordered).alias("rank", "hit")).select("query_id", (F.col("rank") + 1).alias("rank"), F.col("hit.id").alias(id_col), F.col("hit.score").alias("score"))
+                    # Summed alike in every list, so that a vector found in two has one score.
+                    exact = -(matrix[rows] * vector).sum(1)
+                    out.append((query, sorted((s, i) for s, r in zip(exact.tolist(), rows, strict=True) for i in ids[r])[: k + 1]))
+        return pd.DataFrame(out, columns=["query", "found"])
+
+    near = sought.groupBy("list", "shard").cogroup(listed.groupBy("list", "shard")).applyInPandas(search, T.StructType([T.StructField("query", kind), T.StructField("found", hits)]))
+    best = near.groupBy("query").agg(F.slice(F.sort_array(F.array_distinct(F.flatten(F.collect_list("found")))), 1, k + 1).alias("found"))
+    matched = asked.withColumnRenamed("id", "query_id").join(wanted, "vector").select("query_id", "query").join(best, "query")
+    others = F.slice(F.filter("found", lambda x: x.id != F.col("query_id")), 1, k)
+    return matched.select("query_id", F.posexplode(others).alias("rank", "hit")).select("query_id", (F.col("rank") + 1).alias("rank"), F.col("hit.id").alias(id_col), (-F.col("hit.far")).alias("score"))
 
 
 def embedding_neighbours(spark: SparkSession, source_dir: str) -> DataFrame:
