@@ -26,7 +26,7 @@ CHUNK_BITS = 9  # chunks of 2**9 bytes on average
 LEAST_CHUNK = 64
 BLOCK = 1 << 20
 # Bounds of a worker's caches.
-CACHED_WORDS = 300_000
+CACHED_WORDS = 250_000
 CACHED_CHUNK_BYTES = 16 << 20
 LONGEST_WORD = 64
 
@@ -62,6 +62,7 @@ class ChunkEncoder:
         self._tokenizer.no_padding()
         self._names = [self._tokenizer.id_to_token(i) or "" for i in range(self._tokenizer.get_vocab_size())]
         self._words: dict[bytes, bytes] = {}
+        self._older: dict[bytes, bytes] = {}
         self._chunks: dict[bytes, tuple[bytes, bytes, bytes] | None] = {}
         self._held = 0
 
@@ -71,9 +72,13 @@ class ChunkEncoder:
         found = list(map(known.get, words))
         if None in found:
             if len(known) > CACHED_WORDS:
-                known.clear()
-            missing = list({w for w, ids in zip(words, found, strict=True) if ids is None})
-            new = {w: id_bytes(e.ids) for w, e in zip(missing, self._tokenizer.encode_batch_fast([w.decode() for w in missing], add_special_tokens=False), strict=True)}
+                # Words still in use come back from the older half.
+                self._older, self._words = known, {}
+                known = self._words
+            missing = {w for w, ids in zip(words, found, strict=True) if ids is None}
+            new = {w: ids for w in missing if (ids := self._older.get(w)) is not None}
+            missing = [w for w in missing if w not in new]
+            new |= {w: id_bytes(e.ids) for w, e in zip(missing, self._tokenizer.encode_batch_fast([w.decode() for w in missing], add_special_tokens=False), strict=True)}
             known.update((w, ids) for w, ids in new.items() if len(w) <= LONGEST_WORD)
             found = [new[w] if ids is None else ids for w, ids in zip(words, found, strict=True)]
         return b"".join(found)

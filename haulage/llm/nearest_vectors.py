@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql import Window as W
 
-LIST_SIZE = 1_000  # vectors a list is meant to hold
+LIST_SIZE = 2_000  # vectors a list is meant to hold
 MOST_LISTS = 16_384  # bound of the centroids that every task holds; beyond it lists are split
 SAMPLE = 50_000  # vectors that the clusters are fitted on
 NEIGHBOURS = 16  # links of a centroid in the graph
@@ -105,9 +105,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "
     """
     spark = vectors.sparkSession
     kind = vectors.schema[id_col].dataType
+    number = vectors.schema[vector_col].dataType.elementType
     component = F.col("vector")
     usable = F.forall(component, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))) & F.exists(component, lambda x: x != 0)
-    clean = lambda rows: rows.select(F.col(id_col).alias("id"), F.transform(vector_col, lambda x: x.cast("double") + 0.0).alias("vector")).where(F.coalesce(usable, F.lit(False)))
+    clean = lambda rows: rows.select(F.col(id_col).alias("id"), F.transform(vector_col, lambda x: x + F.lit(0).cast(number)).alias("vector")).where(F.coalesce(usable, F.lit(False)))
     rows, asked = clean(vectors), clean(queries)
 
     # k + 1 least ids of equal vectors: one of them may be the query itself.
@@ -116,10 +117,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "
     least = lambda frame, *by: frame.withColumn("n", F.row_number().over(W.partitionBy(*by).orderBy("id"))).where(F.col("n") <= k + 1)
     distinct = least(least(rows.withColumn("part", part), "vector", "part"), "vector").groupBy("vector").agg(F.sort_array(F.collect_list("id")).alias("ids"))
 
-    size = rows.agg(F.count("*").alias("n"), F.max(F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x))).alias("longest")).first()
+    size = rows.agg(F.count("*").alias("n"), F.max(F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x.cast("double") * x))).alias("longest")).first()
     if not size.n:
         return rows.select(F.col("id").alias("query_id"), F.lit(1).alias("rank"), F.col("id").alias(id_col), F.lit(0.0).alias("score"))
-    sample = np.stack(rows.orderBy(F.xxhash64("id")).limit(SAMPLE).toPandas().vector.map(np.asarray))
+    sample = np.stack(rows.orderBy(F.xxhash64("id")).limit(SAMPLE).toPandas().vector.map(lambda x: np.asarray(x, np.float64)))
     lists = max(1, min(MOST_LISTS, size.n // LIST_SIZE, len(sample) // 4))
     shards = max(1, round(size.n / (4 * LIST_SIZE * lists)))
     centroids = spark.sparkContext.broadcast(tuple(balanced_centroids(sample, lists, size.longest)))
@@ -130,7 +131,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "
             for frame in frames:
                 for at in range(0, len(frame), ROWS):
                     part = frame.iloc[at : at + ROWS]
-                    own = np.stack(part.vector)
+                    own = np.stack(part.vector).astype(np.float64)
                     row, near = index.near(lengthened(own, index.longest) if listed else np.column_stack([own, np.zeros(len(own))]), ratio)
                     yield part.iloc[row].assign(list=near)
 
@@ -147,10 +148,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "
         out = []
         if len(queries) and len(vectors):
             vectors = vectors.assign(first=vectors.ids.str[0]).sort_values("first")
-            matrix, ids = np.stack(vectors.vector), vectors.ids.to_numpy()
+            matrix, ids = np.stack(vectors.vector).astype(np.float64), vectors.ids.to_numpy()
             for at in range(0, len(queries), ROWS):
                 part = queries.iloc[at : at + ROWS]
-                own = np.stack(part.vector)
+                own = np.stack(part.vector).astype(np.float64)
                 for query, vector, scores in zip(part["query"], own, own @ matrix.T, strict=True):
                     rows = np.argsort(-scores, kind="stable")[: k + 1]
                     # Summed alike in every list, so that a vector found in two has one score.

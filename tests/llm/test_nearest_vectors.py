@@ -23,7 +23,7 @@ def test_repeats_ties_and_unusable_vectors(spark):
     assert nearest(few, few).count() == 2 and nearest(few.limit(0), few.limit(0)).count() == 0
 
 
-@pytest.mark.parametrize("list_size", [1_000, 50])
+@pytest.mark.parametrize("list_size", [2_000, 50])
 def test_recall_against_all_vectors(spark, data_dir, monkeypatch, list_size):
     monkeypatch.setattr(module, "LIST_SIZE", list_size)
     table = spark.read.parquet(f"{data_dir}/sf0.1/embeddings.parquet").orderBy("vec_id").toPandas()
