@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 
 from haulage.llm.tokens import id_bytes, tokenizer_file
 
-CHUNK_BITS = 9  # chunks of 2**9 bytes on average
+CHUNK_BITS = 11  # chunks of 2**11 bytes on average
 LEAST_CHUNK = 64
 BLOCK = 1 << 20
 # Bounds of a worker's caches.
@@ -31,7 +31,6 @@ CACHED_CHUNK_BYTES = 16 << 20
 LONGEST_WORD = 64
 
 SPACE = re.compile(rb"[\t-\r ]")
-LAST_SPACE = re.compile(rb"[^\t-\r ]*\Z")
 
 
 def chunk_ends(data: bytes) -> list[int]:
@@ -89,8 +88,8 @@ class ChunkEncoder:
             return self._chunks[chunk]
         parts = None
         if first := SPACE.search(chunk):
-            tail = LAST_SPACE.search(chunk, first.end()).start()
-            parts = chunk[: first.start()], self.words(chunk[first.end() : tail].split()), chunk[tail:]
+            tail = len(chunk) if chunk[-1:].isspace() else len(chunk) - len(chunk.rsplit(None, 1)[-1])
+            parts = chunk[: first.start()], self.words(chunk[first.start() : tail].split()), chunk[tail:]
         self._held += 3 * len(chunk)
         if self._held > CACHED_CHUNK_BYTES:
             self._chunks.clear()
