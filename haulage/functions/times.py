@@ -56,13 +56,16 @@ def clock_to_minutes(c: Column | str) -> Column:
 
     The text splits at the dot into whole hours and whole minutes, a missing
     minute part meaning 0: ``7.30`` is 450, ``7.3`` is 423 (07:03), ``7`` is
-    420 and ``25.70`` is 1570 (02:10 next day).  Any other text gives null.
+    420 and ``25.70`` is 1570 (02:10 next day).  Any other text gives null, and
+    so do hours or minutes over 99: such digits are a date or a code typed into
+    the wrong field.
     """
     c = as_col(c)
     parts = F.split(c, r"\.")
     hours = F.try_element_at(parts, F.lit(1)).try_cast("long")
-    minutes = F.coalesce(F.try_element_at(parts, F.lit(2)).try_cast("long"), F.lit(0))
-    return F.when(c.rlike(CLOCK_H_DOT_M), F.try_add(F.try_multiply(hours, F.lit(60)), minutes))
+    minutes = F.try_element_at(parts, F.lit(2)).try_cast("long")
+    minutes = F.when(F.get(parts, F.lit(1)).isNull(), 0).otherwise(minutes)
+    return F.when(c.rlike(CLOCK_H_DOT_M) & (hours <= 99) & (minutes <= 99), hours * 60 + minutes)
 
 
 def add_minutes(ts: Column | str, minutes: Column) -> Column:

@@ -8,7 +8,6 @@ bind them to their tables.
 from haulage.operators.columns import (
     clean_column_names,
     drop_all_null,
-    keep_with_cols,
     rename_columns,
     require_keys,
     select_by_header,
@@ -32,7 +31,6 @@ from haulage.operators.standard import cast_columns, standard_clean
 __all__ = [
     "clean_column_names",
     "drop_all_null",
-    "keep_with_cols",
     "rename_columns",
     "require_keys",
     "select_by_header",

@@ -7,7 +7,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
+from pyspark.sql.types import BooleanType, DataType
 
 
 def filter_by_conditions(df: DataFrame, conditions: Mapping[str, object]) -> DataFrame:
@@ -103,9 +103,21 @@ def merge_tables(
     return out
 
 
-def stack_tables(tables: Sequence[DataFrame], distinct: bool = False) -> DataFrame:
-    """Stack tables by column name; a column missing from a table is null there."""
-    if not tables:
+def stack_tables(tables: Sequence[DataFrame], columns: Mapping[str, str]) -> DataFrame:
+    """All rows of ``tables`` under the declared ``columns`` (name to type), in that order.
+
+    A column that a table lacks is null there.  A column that no declaration
+    names, or one of another type, raises ``ValueError`` instead of being
+    dropped or converted.
+    """
+    wanted = {name: DataType.fromDDL(kind) for name, kind in columns.items()}
+    stacked = None
+    for number, table in enumerate(tables, 1):
+        for field in table.schema:
+            if wanted.get(field.name) != field.dataType:
+                raise ValueError(f"table {number}: column {field.name!r} of type {field.dataType.simpleString()} is not declared so")
+        part = table.select(*(F.col(n) if n in table.columns else F.lit(None).cast(t).alias(n) for n, t in wanted.items()))
+        stacked = part if stacked is None else stacked.union(part)
+    if stacked is None:
         raise ValueError("nothing to stack")
-    out = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
-    return out.distinct() if distinct else out
+    return stacked

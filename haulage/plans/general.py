@@ -12,6 +12,16 @@ from haulage.operators import filter_by_conditions, replace_patterns, replace_va
 # Register selection used by the register_filter job: two customer codes and one model.
 REGISTER_CONDITIONS = {"customer_code": ["amr", "bsf"], "unit_model": "hd785-7"}
 
+# The truck event table.
+EVENT_COLUMNS = {
+    "event_type": "string",
+    "dumptruck_code": "string",
+    "customer_name": "string",
+    "event_time": "timestamp_ntz",
+    "refuel_qty": "double",
+    "payload": "double",
+}
+
 # Whole-value model rules, applied in order (later rules see earlier results).
 MODEL_RULES = [("hd 785", "hd785"), ("hd785", "hd785-7")]
 
@@ -57,13 +67,12 @@ def stack_truck_events(events: DataFrame, cycles: DataFrame) -> DataFrame:
     c = cycles.select(
         F.lit("cycle").alias("event_type"), "dumptruck_code", F.col("cycle_start_time").alias("event_time"), "payload"
     )
-    out = stack_tables([r, c])
-    return out.select("event_type", "dumptruck_code", "customer_name", "event_time", "refuel_qty", "payload")
+    return stack_tables([r, c], EVENT_COLUMNS)
 
 
 def distinct_truck_sightings(trucks: DataFrame, windows: DataFrame, events: DataFrame) -> DataFrame:
     parts = [d.select("dumptruck_code", "customer_name") for d in (trucks, windows, events)]
-    return stack_tables(parts, distinct=True)
+    return stack_tables(parts, {"dumptruck_code": "string", "customer_name": "string"}).distinct()
 
 
 def payload_quartiles_approx(cycles: DataFrame) -> DataFrame:

@@ -74,12 +74,16 @@ def read_csv(
 def read_dataset(
     spark: SparkSession, path: str | Sequence[str], fmt: str = "parquet", schema: StructType | None = None
 ) -> DataFrame:
-    """Read a stored table by format name; unknown formats raise ``ValueError``."""
+    """Read a stored table by format name; unknown formats raise ``ValueError``.
+
+    With a schema, partition values keep their declared type: ``007`` stays text.
+    """
     _check_format(fmt)
     if fmt == "csv":
         return read_csv(spark, path, schema=schema)
-    df = read_parquet(spark, path)
-    return df
+    if schema is None:
+        return read_parquet(spark, path)
+    return spark.read.schema(schema).parquet(*([path] if isinstance(path, str) else path))
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_cols: Sequence[str] | None = None) -> None:
@@ -114,31 +118,12 @@ def write_dataset(
         write_parquet(df, path, mode=mode, partition_cols=partition_cols)
 
 
-def spread_input(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that arrives in fewer splits than the cluster has cores.
-
-    A raw export stored as one large file is read as a single split, which
-    would run every text rule of the table in one task.  Many-file inputs
-    already have enough splits and are left alone; the split count is known
-    when planning, so no job runs.
-    """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        # Hash on the whole row: no pre-sort (unlike round-robin) and equal
-        # rows land together, which later duplicate removal can use.
-        return df.repartition(parallelism, *df.columns)
-    return df
-
-
-def read_raw_table(
-    spark: SparkSession, path: str, table: str, fmt: str = "parquet", spread: bool = True
-) -> DataFrame:
+def read_raw_table(spark: SparkSession, path: str, table: str, fmt: str = "parquet") -> DataFrame:
     """Read one raw export and return its declared columns, matched ignoring case and spaces.
 
     Text columns are returned as text and the calendar hours as integers,
     whatever type the stored file gives them.  A missing expected header
-    raises ``ValueError``.  With ``spread`` a scan with too few splits is
-    spread over the cluster (see :func:`spread_input`).
+    raises ``ValueError``.
     """
     from haulage.operators.columns import select_by_header
 
@@ -149,8 +134,7 @@ def read_raw_table(
         df = read_dataset(spark, path, fmt)
     mapping = {f.name: f.name for f in schema.fields}
     df = select_by_header(df, mapping, required=True)
-    df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-    return spread_input(df) if spread else df
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def raw_table_path(source_dir: str, table: str, fmt: str = "parquet") -> str:

@@ -24,26 +24,33 @@ class TableStore:
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(conf)
 
-    def _marker(self, name: str):
-        return self._Path(f"{self.root}/_committed/{name}.json")
+    def _markers(self, name: str) -> list:
+        """Commit markers of a table, oldest first."""
+        folder = self._Path(f"{self.root}/_committed/{name}")
+        found = [s.getPath() for s in self._fs.listStatus(folder)] if self._fs.exists(folder) else []
+        return sorted((p for p in found if p.getName().endswith(".json")), key=lambda p: p.getName())
 
     def committed(self, name: str) -> dict | None:
-        """The commit record of a table, or None when no complete version exists."""
-        p = self._marker(name)
-        if not self._fs.exists(p):
-            return None
-        stream = self._fs.open(p)
-        try:
-            reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
-                self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
-            )
-            text = reader.readLine()
-        finally:
-            stream.close()
-        try:
-            return json.loads(text) if text else None
-        except ValueError:
-            return None
+        """The newest readable commit record of a table, or None before its first commit.
+
+        Markers that exist but can't be read raise an error: taking the table
+        for absent would start its history anew.
+        """
+        markers = self._markers(name)
+        for marker in reversed(markers):
+            stream = self._fs.open(marker)
+            try:
+                java = self.spark.sparkContext._jvm.java.io
+                text = java.BufferedReader(java.InputStreamReader(stream, "UTF-8")).readLine()
+            finally:
+                stream.close()
+            try:
+                return json.loads(text or "")
+            except ValueError:
+                continue
+        if markers:
+            raise RuntimeError(f"table {name!r} under {self.root} has no readable commit marker")
+        return None
 
     def path(self, name: str) -> str:
         rec = self.committed(name)
@@ -72,13 +79,19 @@ class TableStore:
         return rec
 
     def _commit(self, name: str, rec: dict) -> None:
-        # The marker is one short line replaced in place; a torn write reads
-        # back as invalid and counts as "not committed".
-        out = self._fs.create(self._marker(name), True)
+        # Each version has its own marker, which gets its name when complete;
+        # a stop at any step leaves the previous version committed.
+        markers = self._markers(name)
+        version = int(markers[-1].getName().removesuffix(".json")) + 1 if markers else 1
+        folder = f"{self.root}/_committed/{name}"
+        unnamed = self._Path(f"{folder}/{uuid.uuid4().hex}.new")
+        out = self._fs.create(unnamed, False)
         try:
             out.write(bytearray(json.dumps(rec) + "\n", "utf-8"))
         finally:
             out.close()
+        if not self._fs.rename(unnamed, self._Path(f"{folder}/{version:012d}.json")):
+            raise RuntimeError(f"another job committed version {version} of {name!r}")
 
     def fingerprint(self, paths: list[str]) -> str:
         """A digest of the input files' names, sizes and modification times."""

@@ -4,6 +4,7 @@ import random
 from datetime import datetime, timedelta
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from haulage.operators import (
@@ -127,9 +128,11 @@ def test_merge_and_stack(spark):
     b = spark.createDataFrame([("1", "y"), ("2", "z")], "k string, b string")
     assert merge_tables([a, b], ["k"], "inner").count() == 1
     assert merge_tables([a, b], ["k"], "outer").count() == 2
-    s = stack_tables([a.select("k"), b.select("b")])
-    assert s.count() == 3 and s.columns == ["k", "b"]
-    assert stack_tables([a, a], distinct=True).count() == 1
+    s = stack_tables([a.select("k"), b.select("b")], {"b": "string", "k": "int"})
+    assert s.columns == ["b", "k"] and sorted(map(tuple, s.collect()), key=str) == [("y", None), ("z", None), (None, 1)]
+    for wrong in ({"k": "int"}, {"k": "string", "a": "string"}):
+        with pytest.raises(ValueError, match="not declared"):
+            stack_tables([a], wrong)
 
 
 def test_link_components_matches_union_find(spark):
