@@ -7,49 +7,41 @@ from pyspark.sql import functions as F
 
 from haulage.functions._util import as_col
 
-# One single or double quote at the very start, or at the very end, of a value.
-EDGE_QUOTES = r"^['\"]|['\"]\z"
-
 # Trimmed texts that mean "no value" in the exports.
 MISSING_TEXTS = ("", "nan")
 
 
-def normalize_text(c: Column | str) -> Column:
-    """The text rule applied to every raw text value.
-
-    Null stays null; a value that is empty or exactly ``nan`` after trimming
-    becomes null.  Otherwise one quote at the very start and one at the very
-    end are removed, then the value is trimmed and lower-cased.  The null
-    test runs first, so ``NaN`` becomes the text ``nan`` and ``''`` becomes
-    an empty string.  The rule is not idempotent: apply it once.
-    """
+def has_text(c: Column | str) -> Column:
+    """Whether a raw value says anything: it is neither null, blank nor exactly ``nan``."""
     c = as_col(c)
-    return F.when(
-        c.isNull() | F.trim(c).isin(*MISSING_TEXTS), F.lit(None).cast("string")
-    ).otherwise(F.lower(F.trim(strip_edge_quotes(c))))
+    return c.isNotNull() & ~F.trim(c).isin(*MISSING_TEXTS)
 
 
-def has_text(c: Column | str) -> Column:
-    """Whether :func:`normalize_text` leaves the value non-null; cheap, on the raw value."""
+def strip_edge_quotes(c: Column | str) -> Column:
+    """Remove one single or double quote at the very start and one at the very end, if present."""
     c = as_col(c)
-    return c.isNotNull() & ~F.trim(c).isin(*MISSING_TEXTS)
+    first = (c.startswith("'") | c.startswith('"')).cast("int")
+    last = (c.endswith("'") | c.endswith('"')).cast("int")
+    return F.when(first + last > 0, c.substr(first + 1, F.length(c) - first - last)).otherwise(c)
 
 
 def unquoted_text(c: Column | str) -> Column:
-    """:func:`normalize_text` without lower-casing, for values that are parsed as numbers or times.
+    """A raw value without its outer quotes and spaces; null where :func:`has_text` is false.
 
-    Case cannot change such a parse (digits, separators; ``nan`` and
-    ``NaN`` are both rejected), so the costly lower-casing is skipped.
+    Enough for values that are parsed as numbers or times, as case cannot
+    change such a parse.
     """
-    c = as_col(c)
-    return F.when(c.isNull() | F.trim(c).isin(*MISSING_TEXTS), F.lit(None).cast("string")).otherwise(
-        F.trim(strip_edge_quotes(c))
-    )
+    return F.when(has_text(c), F.trim(strip_edge_quotes(c)))
 
 
-def strip_edge_quotes(c: Column | str) -> Column:
-    """Remove one quote at the very start and one at the very end, if present."""
-    return F.regexp_replace(as_col(c), EDGE_QUOTES, "")
+def normalize_text(c: Column | str) -> Column:
+    """The text rule applied to every raw text value: :func:`unquoted_text` in lower case.
+
+    "No value" is decided on the raw text, so ``NaN`` becomes the text
+    ``nan`` and ``''`` an empty string.  The rule is not idempotent: apply it
+    once.
+    """
+    return F.lower(unquoted_text(c))
 
 
 def strip_trailing_zero(c: Column | str) -> Column:

@@ -3,13 +3,14 @@
 Each stage reads the tables the previous stages stored, never their plans,
 so no step is recomputed and every stored table cuts the lineage.  Tables
 are committed all-or-nothing through :class:`TableStore`; a commit records
-a fingerprint of the inputs, so a run that stopped part way resumes from
-the first table not committed for the same inputs, and a run on new inputs
-recomputes everything.
+its run and a fingerprint of the inputs.  A run that stopped part way
+resumes from the first table it did not commit; a run after a finished one,
+or on new inputs, recomputes everything.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,6 +47,12 @@ def input_paths(source_dir: str, fmt: str = "parquet") -> dict[str, str]:
     return {t: raw_table_path(source_dir, t, fmt) for t in RAW_TABLES}
 
 
+def _run_tag(store: TableStore, names: tuple[str, ...], work: str) -> str:
+    """The tag of the last run if it did the same work and did not finish, else a new one."""
+    first, last = ((store.committed(name) or {}).get("tag", "") for name in (names[0], names[-1]))
+    return first if first != last and first.startswith(work) else work + uuid.uuid4().hex
+
+
 def run_daily_job(
     spark: SparkSession,
     inputs: dict[str, str],
@@ -62,7 +69,8 @@ def run_daily_job(
     committed (for progress reporting).
     """
     store = TableStore(spark, output_root)
-    tag = store.fingerprint([inputs[t] for t in RAW_TABLES]) + (":trim" if trim else "")
+    names = STORED_TABLES + (TRIMMED_TABLES if trim else ())
+    tag = _run_tag(store, names, store.fingerprint([inputs[t] for t in RAW_TABLES]) + (":trimmed:" if trim else ":plain:"))
     raw = {t: read_raw_table(spark, inputs[t], t, fmt) for t in RAW_TABLES}
     calendar = cleaning.clean_shift_calendar(raw["shift_calendar"])
 
@@ -96,7 +104,6 @@ def run_daily_job(
         "payload_report_trimmed": lambda: reports.payload_report(fuel.shift_metrics(rd("cycle_assignments")), trim=True),
         "refuel_report_trimmed": lambda: reports.refuel_report(fuel.round_metrics(rd("round_cycle_fuel")), trim=True),
     }
-    names = list(STORED_TABLES) + (list(TRIMMED_TABLES) if trim else [])
     counts = []
     for name in names:
         rec = store.committed(name)

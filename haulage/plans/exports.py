@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StringType, TimestampNTZType, TimestampType
 
-from haulage.sources.io import read_csv, read_dataset, write_csv, write_dataset
-
-REPORT_NAMES = ("fuel_ratio", "payload", "refuel")
+from haulage.sources.io import read_dataset, write_dataset
 
 
 def export_reports_csv(spark: SparkSession, reports: dict[str, DataFrame], output_root: str) -> DataFrame:
@@ -18,30 +20,22 @@ def export_reports_csv(spark: SparkSession, reports: dict[str, DataFrame], outpu
     parts = []
     for name, df in reports.items():
         path = f"{output_root}/{name}"
-        write_csv(df, path, mode="overwrite", partition_cols=["CustomerCode"])
-        back = read_csv(spark, path, schema=_csv_schema(df))
-        parts.append(
-            back.groupBy(F.col("CustomerCode").alias("customer_code"))
-            .agg(F.count(F.lit(1)).alias("rows"))
-            .select(F.lit(name).alias("report"), "customer_code", "rows")
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
+        write_dataset(df, path, "csv", ("CustomerCode",))
+        written = read_report_csv(spark, path, df).groupBy(F.col("CustomerCode").alias("customer_code"))
+        parts.append(written.agg(F.count("*").alias("rows")).select(F.lit(name).alias("report"), "customer_code", "rows"))
+    return reduce(DataFrame.unionByName, parts)
 
-def _csv_schema(df: DataFrame):
-    """Schema of a report as read back: data columns, then the partition column."""
-    from pyspark.sql.types import StructType
 
-    fields = [f for f in df.schema.fields if f.name != "CustomerCode"]
-    return StructType(fields + [df.schema["CustomerCode"]])
+def read_report_csv(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    """Read an exported report back with its types, in the report's column order."""
+    return read_partitioned(spark, path, "csv", like, "CustomerCode")
 
 
-def read_report_csv(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
-    """Read an exported report back with its schema, in the report's column order."""
-    return read_csv(spark, path, schema=_csv_schema(like)).select(*like.columns)
+def read_partitioned(spark: SparkSession, path: str, fmt: str, like: DataFrame, partition_col: str) -> DataFrame:
+    """Read a table stored by one column, with the columns and types of ``like``."""
+    # The files lack the partition column, so it comes last in what they are checked against.
+    schema = like.drop(partition_col).schema.add(like.schema[partition_col])
+    return read_dataset(spark, path, fmt, schema).select(like.columns)
 
 
 def store_cycles_partitioned(cycles: DataFrame, path: str) -> DataFrame:
@@ -51,23 +45,25 @@ def store_cycles_partitioned(cycles: DataFrame, path: str) -> DataFrame:
     partition overwrite); returns ``(customer_code, work_date, rows)`` for
     the partitions written, counted from storage.
     """
-    c = cycles.withColumn("work_date", F.to_date("shift_start_time"))
-    (
-        c.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("customer_code", "work_date")
-        .parquet(path)
-    )
-    touched = c.select("customer_code", "work_date").distinct()
-    stored = cycles.sparkSession.read.parquet(path).groupBy("customer_code", "work_date").agg(F.count(F.lit(1)).alias("rows"))
-    return stored.join(touched, [stored["customer_code"].eqNullSafe(touched["customer_code"]) & stored["work_date"].eqNullSafe(touched["work_date"])], "left_semi")
+    run = uuid.uuid4().hex  # tells the partitions of this run from those that stay
+    dated = cycles.withColumns({"work_date": F.to_date("shift_start_time"), "stored_by": F.lit(run)})
+    dated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("customer_code", "work_date").parquet(path)
+    written = _cycle_store(cycles.sparkSession, path).where(F.col("stored_by") == run)
+    return written.groupBy("customer_code", "work_date").agg(F.count("*").alias("rows"))
+
+
+def _cycle_store(spark: SparkSession, path: str) -> DataFrame:
+    # Customer codes may all be digits, which Spark would take for numbers.
+    schema = read_dataset(spark, path).schema
+    schema["customer_code"].dataType = StringType()
+    schema["work_date"].dataType = DateType()
+    return read_dataset(spark, path, schema=schema)
 
 
 def read_cycle_partition(spark: SparkSession, path: str, customer_code: str | None, work_date) -> DataFrame:
     """One customer's cycles of one work date; partition pruning reads only that folder."""
-    df = spark.read.parquet(path)
-    cc = F.col("customer_code").isNull() if customer_code is None else F.col("customer_code") == F.lit(customer_code)
-    return df.where(cc & (F.col("work_date") == F.lit(work_date)))
+    wanted = F.col("customer_code").eqNullSafe(F.lit(customer_code)) & (F.col("work_date") == F.lit(work_date))
+    return _cycle_store(spark, path).where(wanted).drop("stored_by")
 
 
 def format_roundtrip(
@@ -82,30 +78,17 @@ def format_roundtrip(
     for fmt in formats:
         path = f"{output_root}/{fmt}"
         try:
-            write_dataset(df, path, fmt=fmt, mode="overwrite", partition_cols=[partition_col])
+            write_dataset(df, path, fmt, (partition_col,))
         except ValueError:
             rows.append((fmt, "rejected", None, None))
             continue
-        schema = _partitioned_schema(df, partition_col)
-        back = read_dataset(spark, path, fmt=fmt, schema=schema if fmt == "csv" else None).select(*df.columns)
+        back = read_partitioned(spark, path, fmt, df, partition_col)
         a, b = _to_second(df), _to_second(back)
         same = a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
         rows.append((fmt, "ok", back.count(), same))
     return spark.createDataFrame(rows, "format string, outcome string, rows_read bigint, same boolean")
 
 
-def _partitioned_schema(df: DataFrame, partition_col: str):
-    from pyspark.sql.types import StructType
-
-    return StructType([f for f in df.schema.fields if f.name != partition_col] + [df.schema[partition_col]])
-
-
 def _to_second(df: DataFrame) -> DataFrame:
-    from pyspark.sql.types import TimestampNTZType, TimestampType
-
-    return df.select(
-        *[
-            F.date_trunc("second", F.col(f.name)).alias(f.name) if isinstance(f.dataType, (TimestampType, TimestampNTZType)) else F.col(f.name)
-            for f in df.schema.fields
-        ]
-    )
+    times = [f.name for f in df.schema.fields if isinstance(f.dataType, (TimestampType, TimestampNTZType))]
+    return df.withColumns({c: F.date_trunc("second", F.col(c)) for c in times})

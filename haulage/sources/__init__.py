@@ -1,29 +1,16 @@
 """Raw table schemas, readers and writers."""
 
 from haulage.sources.schemas import RAW_TABLES, RAW_SCHEMAS, raw_schema
-from haulage.sources.io import (
-    SUPPORTED_FORMATS,
-    read_csv,
-    read_dataset,
-    read_parquet,
-    read_raw_table,
-    write_csv,
-    write_dataset,
-    write_parquet,
-)
+from haulage.sources.io import read_dataset, read_raw_table, stored, write_dataset
 from haulage.sources.store import TableStore
 
 __all__ = [
     "RAW_TABLES",
     "RAW_SCHEMAS",
     "raw_schema",
-    "SUPPORTED_FORMATS",
-    "read_csv",
     "read_dataset",
-    "read_parquet",
     "read_raw_table",
-    "write_csv",
+    "stored",
     "write_dataset",
-    "write_parquet",
     "TableStore",
 ]

@@ -1,121 +1,68 @@
-"""Readers and writers by format name."""
+"""Reading and writing tables by format name."""
 
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
 from haulage.sources.schemas import raw_schema
 
-SUPPORTED_FORMATS = ("parquet", "csv")
-
-# CSV dialect used for every CSV this package writes and reads: a header
-# row, double quotes around values that need them, quotes inside values
-# doubled, null as an empty field and empty text as "".
-CSV_OPTIONS = {
-    "header": "true",
-    "quote": '"',
-    "escape": '"',
-    "nullValue": "",
-    "multiLine": "true",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
+# Options of each format, the same for reading and writing.  CSV has a header
+# row, doubles quotes inside quoted values, and tells null (an empty field)
+# from empty text ("").
+FORMATS = {
+    "parquet": {},
+    "csv": {
+        "header": "true",
+        "quote": '"',
+        "escape": '"',
+        "nullValue": "",
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
+    },
 }
 
+# What the CSV reader returns for "" until it is turned back into empty text.
+EMPTY_MARK = "\u0001"
 
-def _check_format(fmt: str) -> str:
-    if fmt not in SUPPORTED_FORMATS:
-        raise ValueError(f"unsupported format {fmt!r}; expected one of {SUPPORTED_FORMATS}")
-    return fmt
 
+def format_options(fmt: str) -> dict[str, str]:
+    if fmt not in FORMATS:
+        raise ValueError(f"unsupported format {fmt!r}; expected one of {sorted(FORMATS)}")
+    return FORMATS[fmt]
 
-def read_parquet(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
-    paths = [path] if isinstance(path, str) else list(path)
-    return spark.read.parquet(*paths)
 
-
-# Marker the reader gives a quoted empty field ("") so that it stays apart
-# from an unquoted empty field (null); it is turned back into empty text.
-_EMPTY_MARK = "\u0001"
-
-
-def read_csv(
-    spark: SparkSession,
-    path: str | Sequence[str],
-    schema: StructType | None = None,
-    header: bool = True,
+def read_dataset(
+    spark: SparkSession, path: str | list[str], fmt: str = "parquet", schema: StructType | None = None, line_breaks: bool = False
 ) -> DataFrame:
-    """Read headed CSV.  With a schema there is no type inference and headers are checked.
+    """Read a stored table; unknown formats raise ``ValueError``.
 
-    Without one every column is text; inference is never used, since it
-    turns clock texts like ``9.50`` into numbers.  An empty field reads as
-    null and a quoted empty field as empty text.
+    With a schema, CSV headers are checked and partition values keep their
+    declared type: ``007`` stays text.  Types are never guessed from CSV
+    values, which would turn the clock ``9.50`` into a number.  Set
+    ``line_breaks`` only for CSV values that hold some: each file is then one
+    task.
     """
-    opts = dict(CSV_OPTIONS, header=str(header).lower(), emptyValue=_EMPTY_MARK)
-    reader = spark.read.options(**opts)
+    reader = spark.read.format(fmt).options(**format_options(fmt))
     if schema is not None:
-        reader = reader.schema(schema).option("enforceSchema", "false")
-    paths = [path] if isinstance(path, str) else list(path)
-    df = reader.csv(paths)
-    return df.select(
-        *[
-            F.when(F.col(f"`{f.name}`") == F.lit(_EMPTY_MARK), F.lit("")).otherwise(F.col(f"`{f.name}`")).alias(f.name)
-            if isinstance(f.dataType, StringType)
-            else F.col(f"`{f.name}`")
-            for f in df.schema.fields
-        ]
-    )
+        reader = reader.schema(schema)
+    if fmt != "csv":
+        return reader.load(path)
+    return reader.options(emptyValue=EMPTY_MARK, enforceSchema=schema is None, multiLine=line_breaks).load(path).replace(EMPTY_MARK, "")
 
 
-def read_dataset(
-    spark: SparkSession, path: str | Sequence[str], fmt: str = "parquet", schema: StructType | None = None
-) -> DataFrame:
-    """Read a stored table by format name; unknown formats raise ``ValueError``.
+def write_dataset(df: DataFrame, path: str, fmt: str = "parquet", partition_cols: tuple[str, ...] = (), mode: str = "overwrite") -> None:
+    """Write a table, optionally partitioned; an unknown format raises ``ValueError`` before anything is written."""
+    df.write.options(**format_options(fmt)).partitionBy(*partition_cols).save(path, fmt, mode)
 
-    With a schema, partition values keep their declared type: ``007`` stays text.
-    """
-    _check_format(fmt)
-    if fmt == "csv":
-        return read_csv(spark, path, schema=schema)
-    if schema is None:
-        return read_parquet(spark, path)
-    return spark.read.schema(schema).parquet(*([path] if isinstance(path, str) else path))
-
-
-def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_cols: Sequence[str] | None = None) -> None:
-    w = df.write.mode(mode)
-    if partition_cols:
-        w = w.partitionBy(*partition_cols)
-    w.parquet(path)
-
-
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite", partition_cols: Sequence[str] | None = None) -> None:
-    w = df.write.mode(mode).options(**{k: v for k, v in CSV_OPTIONS.items() if k != "multiLine"})
-    if partition_cols:
-        w = w.partitionBy(*partition_cols)
-    w.csv(path)
-
-
-def write_dataset(
-    df: DataFrame,
-    path: str,
-    fmt: str = "parquet",
-    mode: str = "overwrite",
-    partition_cols: Sequence[str] | None = None,
-) -> None:
-    """Write a table by format name, optionally partitioned by columns.
-
-    The format is checked before anything is written.
-    """
-    _check_format(fmt)
-    if fmt == "csv":
-        write_csv(df, path, mode=mode, partition_cols=partition_cols)
-    else:
-        write_parquet(df, path, mode=mode, partition_cols=partition_cols)
+
+def stored(df: DataFrame, folder: str, partition_cols: tuple[str, ...] = ()) -> DataFrame:
+    """``df`` written to a new folder and read back from there, with its own columns and types."""
+    write_dataset(df, folder, partition_cols=partition_cols, mode="errorifexists")
+    return read_dataset(df.sparkSession, folder, schema=df.schema).select(df.columns)
 
 
 def read_raw_table(spark: SparkSession, path: str, table: str, fmt: str = "parquet") -> DataFrame:
@@ -128,12 +75,7 @@ def read_raw_table(spark: SparkSession, path: str, table: str, fmt: str = "parqu
     from haulage.operators.columns import select_by_header
 
     schema = raw_schema(table)
-    if fmt == "csv":
-        df = read_csv(spark, path)
-    else:
-        df = read_dataset(spark, path, fmt)
-    mapping = {f.name: f.name for f in schema.fields}
-    df = select_by_header(df, mapping, required=True)
+    df = select_by_header(read_dataset(spark, path, fmt), {name: name for name in schema.names}, required=True)
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 

@@ -1,4 +1,4 @@
-"""Declared schemas of the five raw exports.
+"""Declared schemas of the raw exports.
 
 Every value is read as text exactly as exported, except the two hour
 columns of the shift calendar, which are whole numbers.
@@ -37,13 +37,15 @@ RAW_SCHEMAS: dict[str, StructType] = {
         _text("customer")
         + [StructField("shift_1_hour", IntegerType(), True), StructField("shift_2_hour", IntegerType(), True)]
     ),
+    "crew_logons": StructType(_text("CustomerName", "SerialNumber", "LogonTime")),
 }
 
-RAW_TABLES = tuple(RAW_SCHEMAS)
+# The exports that the fleet tables are built from; log-ons only tell when shifts start.
+RAW_TABLES = ("unit_register", "crew_roster", "refuel_log", "truck_readings", "shift_calendar")
 
 
 def raw_schema(table: str) -> StructType:
     try:
         return RAW_SCHEMAS[table]
     except KeyError:
-        raise ValueError(f"unknown raw table {table!r}; expected one of {RAW_TABLES}") from None
+        raise ValueError(f"unknown raw table {table!r}; expected one of {tuple(RAW_SCHEMAS)}") from None

@@ -48,3 +48,45 @@ def test_a_stopped_commit_leaves_the_version_before(spark, tmp_path, monkeypatch
 def test_the_plan_does_not_depend_on_the_input_size(spark, data_dir):
     plan = load_one(spark, f"{data_dir}/sf0.001", "truck_readings")._jdf.queryExecution().toString()
     assert "Repartition" not in plan and "Exchange" not in plan
+
+
+def test_cycle_store_replaces_only_the_partitions_it_gets(spark, tmp_path):
+    from datetime import date, datetime
+
+    from haulage.plans.exports import read_cycle_partition, store_cycles_partitioned
+
+    def cycles(*rows):
+        return spark.createDataFrame(rows, "customer_code string, shift_start_time timestamp_ntz, payload double")
+
+    path, day = str(tmp_path / "cycles"), datetime(2024, 3, 1, 6)
+    store_cycles_partitioned(cycles(("007", day, 1.0), ("008", day, 2.0)), path)
+    rows = store_cycles_partitioned(cycles(("007", day, 3.0), ("007", day, 4.0), (None, day, 5.0)), path).collect()
+    assert sorted(map(tuple, rows), key=str) == [("007", date(2024, 3, 1), 2), (None, date(2024, 3, 1), 1)]
+    read = lambda code: sorted(r.payload for r in read_cycle_partition(spark, path, code, date(2024, 3, 1)).collect())
+    assert (read("007"), read("008"), read(None)) == ([3.0, 4.0], [2.0], [5.0])
+
+
+def test_formats(spark, tmp_path):
+    table = spark.createDataFrame([("007", 'say "x", y', 1), ("12", "", None), ("12", None, 2)], "code string, note string, n int")
+    write_dataset(table, str(tmp_path / "c"), "csv", ("code",))
+    back = read_dataset(spark, str(tmp_path / "c"), "csv", table.select("note", "n", "code").schema)
+    assert sorted(map(str, back.select("code", "note", "n").collect())) == sorted(map(str, table.collect()))
+    for use in (lambda: write_dataset(table, str(tmp_path / "x"), "xlsx"), lambda: read_dataset(spark, str(tmp_path / "c"), "xlsx")):
+        with pytest.raises(ValueError, match="unsupported format"):
+            use()
+    assert not (tmp_path / "x").exists()
+
+
+def test_only_an_unfinished_run_is_resumed(spark, tmp_path):
+    from haulage.plans.daily import _run_tag
+
+    store, names = TableStore(spark, str(tmp_path)), ("first", "last")
+    run = _run_tag(store, names, "inputs:")
+    store.write("first", spark.range(1), tag=run)
+    assert _run_tag(store, names, "inputs:") == run
+    assert _run_tag(store, names, "other:") != run
+    store.write("last", spark.range(1), tag=run)
+    again = _run_tag(store, names, "inputs:")
+    assert again != run and again.startswith("inputs:")
+    store.write("first", spark.range(1), tag=again)
+    assert _run_tag(store, names, "inputs:") == again
