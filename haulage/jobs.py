@@ -2,7 +2,9 @@
 
 Each function takes a Spark session and the folder holding the raw exports
 (``<table>.parquet`` for unit_register, crew_roster, refuel_log,
-truck_readings and shift_calendar) and returns a lazy DataFrame.
+truck_readings and shift_calendar; crew_logons for inferred shift hours) and
+returns a DataFrame.  Tables that a job stores go to a new folder under
+``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -10,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from haulage.plans.fleet import Fleet
+from haulage.session import work_folder
+from haulage.sources.io import stored
 
 
 def _fleet(spark: SparkSession, source_dir: str) -> Fleet:
@@ -40,7 +44,8 @@ def clean_shift_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
 def clean_readings_by_file(spark: SparkSession, source_dir: str) -> DataFrame:
     from haulage.plans.cleaning import clean_readings_by_file as clean
 
-    return clean(_fleet(spark, source_dir).raw.truck_readings)
+    by_file = clean(_fleet(spark, source_dir).raw.truck_readings)
+    return stored(by_file, work_folder(spark, "readings-by-file"), ("source_file",))
 
 
 # dimensions and primary tables
@@ -242,14 +247,16 @@ def truck_day_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 def quarantine_rejected_refuels(spark: SparkSession, source_dir: str) -> DataFrame:
     from haulage.plans import diagnostics
 
-    return diagnostics.quarantine_rejected_refuels(_fleet(spark, source_dir).raw.refuel_log)
+    rejected = diagnostics.quarantine_rejected_refuels(_fleet(spark, source_dir).raw.refuel_log)
+    return stored(rejected, work_folder(spark, "refuel-quarantine"))
 
 
 def quarantine_rejected_readings(spark: SparkSession, source_dir: str) -> DataFrame:
     from haulage.plans import diagnostics
 
     f = _fleet(spark, source_dir)
-    return diagnostics.quarantine_rejected_readings(f.raw.truck_readings, f.truck_dimension)
+    rejected = diagnostics.quarantine_rejected_readings(f.raw.truck_readings, f.truck_dimension)
+    return stored(rejected, work_folder(spark, "reading-quarantine"))
 
 
 def late_arrival_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -262,7 +269,7 @@ def late_arrival_report(spark: SparkSession, source_dir: str) -> DataFrame:
 def conflicting_readings_report(spark: SparkSession, source_dir: str) -> DataFrame:
     from haulage.plans import diagnostics
 
-    return diagnostics.conflicting_readings_report(_fleet(spark, source_dir).clean_truck_readings)
+    return diagnostics.conflicting_readings_report(_fleet(spark, source_dir).repeated_truck_readings)
 
 
 def reading_volume_by_unit(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -288,7 +295,7 @@ def unknown_refuel_trucks(spark: SparkSession, source_dir: str) -> DataFrame:
 def approx_distinct_trucks_per_site_day(spark: SparkSession, source_dir: str) -> DataFrame:
     from haulage.plans import diagnostics
 
-    return diagnostics.approx_distinct_trucks_per_site_day(_fleet(spark, source_dir).clean_truck_readings)
+    return diagnostics.approx_distinct_trucks_per_site_day(_fleet(spark, source_dir).repeated_truck_readings)
 
 
 def register_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -388,27 +395,43 @@ def payload_anomaly_detection(spark: SparkSession, source_dir: str) -> DataFrame
 def fuel_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     from haulage.plans import models
 
-    return models.fuel_demand_forecast(_fleet(spark, source_dir).refuel_events)
+    f = _fleet(spark, source_dir)
+    return models.fuel_demand_forecast(f.refuel_events, f.wide_payloads)
 
 
 def shift_calendar_inference(spark: SparkSession, source_dir: str) -> DataFrame:
     from haulage.plans import models
+    from haulage.plans.raw import load_one
+
+    f = _fleet(spark, source_dir)
+    sites = [table.select("customer_name") for table in (f.truck_dimension, f.roster_shift_windows, f.refuel_events)]
+    logons = load_one(spark, source_dir, "crew_logons")
+    return models.shift_calendar_inference(logons, sites[0].union(sites[1]).union(sites[2]), f.clean_shift_calendar)
+
+
+# activity of machines
+def truck_operating_spells(spark: SparkSession, source_dir: str) -> DataFrame:
+    from haulage.plans import activity
+
+    return activity.truck_operating_spells(_fleet(spark, source_dir).haul_cycles)
+
+
+def unit_activity_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    from haulage.plans import activity
 
     f = _fleet(spark, source_dir)
-    return models.shift_calendar_inference(f.roster_shift_windows, f.refuel_events, f.wide_payloads, f.clean_shift_calendar)
+    return activity.unit_activity_coverage(f.truck_dimension, f.roster_shift_windows, f.refuel_events, f.wide_payloads)
 
 
 # stored jobs: outputs go to a new folder under the session's checkpoint root
 def daily_fuel_job(spark: SparkSession, source_dir: str) -> DataFrame:
     from haulage.plans.daily import input_paths, run_daily_job
-    from haulage.session import work_folder
 
     return run_daily_job(spark, input_paths(source_dir), work_folder(spark, "daily-fuel-job"))
 
 
 def report_csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
     from haulage.plans.exports import export_reports_csv
-    from haulage.session import work_folder
 
     f = _fleet(spark, source_dir)
     reports = {"fuel_ratio": f.fuel_ratio_report(), "payload": f.payload_report(), "refuel": f.refuel_report()}
@@ -417,13 +440,11 @@ def report_csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def partitioned_cycle_store(spark: SparkSession, source_dir: str) -> DataFrame:
     from haulage.plans.exports import store_cycles_partitioned
-    from haulage.session import work_folder
 
     return store_cycles_partitioned(_fleet(spark, source_dir).haul_cycles, work_folder(spark, "cycle-store"))
 
 
 def dataset_format_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
     from haulage.plans.exports import format_roundtrip
-    from haulage.session import work_folder
 
     return format_roundtrip(spark, _fleet(spark, source_dir).refuel_rounds, work_folder(spark, "format-roundtrip"))

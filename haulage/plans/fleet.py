@@ -40,6 +40,11 @@ class Fleet:
     def clean_truck_readings(self) -> DataFrame:
         return cleaning.clean_truck_readings(self.raw.truck_readings)
 
+    @cached_property
+    def repeated_truck_readings(self) -> DataFrame:
+        """Cleaned readings with their repeats, for results that repeats cannot change: this saves a shuffle."""
+        return cleaning.clean_truck_readings(self.raw.truck_readings, distinct=False)
+
     @cached_property
     def clean_shift_calendar(self) -> DataFrame:
         return cleaning.clean_shift_calendar(self.raw.shift_calendar)
@@ -74,9 +79,7 @@ class Fleet:
     # telemetry
     @cached_property
     def wide_payloads(self) -> DataFrame:
-        # The pivot takes maxima, which ignore repeated readings, so it reads
-        # the cleaned rows before duplicate removal and skips that shuffle.
-        return cycles.wide_payloads(cleaning.clean_truck_readings(self.raw.truck_readings, distinct=False))
+        return cycles.wide_payloads(self.repeated_truck_readings)
 
     @cached_property
     def haul_cycles(self) -> DataFrame:

@@ -4,7 +4,7 @@ from datetime import date, datetime as dt
 
 import pytest
 
-from haulage.plans import analytics, diagnostics, general, models
+from haulage.plans import analytics, diagnostics, general, models, refuels
 from haulage.plans.fleet import Fleet
 
 from tests.fleet_example import example_raw
@@ -126,3 +126,81 @@ def test_unit_identity_groups(spark):
         ("202", "9002"): ("202", 1, 2),
         ("202", "9003"): ("202", 1, 2),
     }
+
+
+NIGHT, DAY = (dt(2024, 3, 1, 18), dt(2024, 3, 2, 6)), (dt(2024, 3, 1, 6), dt(2024, 3, 1, 18))
+
+
+@pytest.mark.parametrize(
+    "report,columns,expected",
+    [
+        # Excavators EX1 and EX2 share the night's 120 litres.
+        (
+            lambda f: analytics.fuel_per_tonne_by_excavator(f.round_metrics),
+            ["excavator_code", "fuel_litres", "payload_tonnes", "cycles", "litres_per_tonne"],
+            {("ex1", 360.0, 260.0, 3, 360 / 260), ("ex2", 60.0, 70.0, 1, 60 / 70)},
+        ),
+        # A cycle with two excavators counts its time once.
+        (
+            lambda f: analytics.fuel_rate_by_truck_day(f.round_cycle_fuel),
+            ["dumptruck_code", "day", "fuel_litres", "litres_per_hour"],
+            {("101", date(2024, 3, 1), 300.0, 200.0), ("101", date(2024, 3, 2), 120.0, 360.0)},
+        ),
+        # 06:30 is before the south pit's day shift, so it belongs to the day before.
+        (
+            lambda f: analytics.site_daily_kpis(f.haul_cycles, f.round_cycle_fuel),
+            ["customer_code", "work_date", "trucks", "cycles", "payload_tonnes", "fuel_litres"],
+            {("sp", date(2024, 2, 29), 1, 1, 50.0, 0.0), ("np", date(2024, 3, 1), 1, 5, 400.0, 420.0)},
+        ),
+        (
+            lambda f: analytics.excavator_shift_productivity(f.cycle_assignments),
+            ["excavator_code", "shift_start_time", "shift_end_time", "trucks", "cycles", "tonnes_per_hour"],
+            {("ex1", *DAY, 1, 2, 190 / 12), ("ex1", *NIGHT, 1, 3, 17.5), ("ex2", *NIGHT, 1, 3, 17.5)},
+        ),
+        (
+            lambda f: analytics.idle_share_by_truck(f.haul_cycles),
+            ["dumptruck_code", "total_minutes", "idle_minutes", "idle_share"],
+            {("101", 170.0, 33.0, 33 / 170), ("202", 30.0, 5.0, 5 / 30)},
+        ),
+        (
+            lambda f: analytics.truck_speed_profile(f.haul_cycles),
+            ["dumptruck_code", "day", "avg_empty_speed", "avg_loaded_speed", "max_empty_speed"],
+            {("101", date(2024, 3, 1), 22.0, 20.0, 24.0), ("101", date(2024, 3, 2), 24.0, 20.0, 24.0), ("202", date(2024, 3, 1), 24.0, 20.0, 24.0)},
+        ),
+        (
+            lambda f: analytics.rolling_weekly_fuel(f.refuel_rounds),
+            ["day", "litres_7d", "rounds_7d"],
+            {(date(2024, 3, 1), 300.0, 1), (date(2024, 3, 2), 420.0, 2)},
+        ),
+        (
+            lambda f: analytics.refuel_interval_stats(f.refuel_rounds),
+            ["rounds", "mean_hours", "min_hours", "max_hours", "total_litres", "litres_per_hour"],
+            {(2, 11.5, 10.5, 12.5, 420.0, 420 / 23)},
+        ),
+        (lambda f: analytics.cycle_time_histogram(f.haul_cycles), ["bucket", "cycles"], {(20, 1), (30, 4), (60, 1)}),
+        (
+            lambda f: refuels.latest_refuel_per_truck(f.refuel_events),
+            ["dumptruck_code", "refuel_round_end_time", "refuel_qty"],
+            {("101", dt(2024, 3, 2, 5), -120.0)},
+        ),
+        (
+            lambda f: diagnostics.late_arrival_report(f.raw.refuel_log, f.raw.truck_readings),
+            ["source_file", "rows", "late_rows", "max_days_late"],
+            {("fuel_issue_20240301.csv", 5, 0, None), ("fuel_issue_20240302.csv", 2, 0, None), ("haul_log_20240302.csv", 54, 40, 1)},
+        ),
+        (
+            lambda f: diagnostics.reading_volume_by_unit(f.raw.truck_readings),
+            ["unit", "rows", "share"],
+            {("9001", 38, 38 / 54), ("9002", 8, 8 / 54), ("9999", 8, 8 / 54)},
+        ),
+        (
+            lambda f: general.distinct_truck_sightings(f.truck_dimension, f.roster_shift_windows, f.refuel_events),
+            ["dumptruck_code", "customer_name"],
+            {("101", "north pit"), ("202", "south pit"), ("ex1", "north pit"), ("ex2", "north pit")},
+        ),
+    ],
+)
+def test_report_values(fleet, report, columns, expected):
+    rows = [tuple(r) for r in report(fleet).select(columns).collect()]
+    key = lambda row: tuple(map(str, row))
+    assert [pytest.approx(x) if isinstance(x, float) else x for r in sorted(expected, key=key) for x in r] == [x for r in sorted(rows, key=key) for x in r]
