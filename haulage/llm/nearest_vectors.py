@@ -2,7 +2,7 @@
 
 Clusters of equal size split the vectors into posting lists.  A vector near a
 border is listed in every cluster about as near as its own.  A query walks a
-graph of the centroids, which every task holds in memory, and reads the lists
+graph of the centroids, which every task holds in memory, and reads all lists
 whose centroid is not much farther than the nearest.
 
 Inner products are searched as distances: every vector gets one more component
@@ -31,6 +31,7 @@ BEAM = 64  # centroids kept while walking the graph
 LISTED_RATIO = 1.02  # squared distance, against the nearest, up to which a vector is listed
 SEARCHED_RATIO = 1.3  # and up to which a list is read
 ROWS = 200  # vectors or queries handled at once
+PAIRS = 50_000  # pairs of a vector and a list handed on at once
 
 
 class Centroids(NamedTuple):
@@ -42,7 +43,9 @@ class Centroids(NamedTuple):
         """Row and centroid of every pair within ``ratio`` of the row's nearest, by a walk of the graph.
 
         Each step looks at the neighbours of the best ``BEAM`` centroids so
-        far and ends when no row finds a better one.
+        far and ends when no row finds a better one.  Rows that have all of
+        these within ``ratio`` may have more, and are compared with every
+        centroid.
         """
         n = len(self.points)
         width = min(BEAM, n)
@@ -61,8 +64,13 @@ class Centroids(NamedTuple):
                 break
             far = new
         new = np.maximum(new, 0)
-        row, place = np.nonzero(np.isfinite(new) & (new <= ratio * new[:, :1] + 1e-12))
-        return row, beam[row, place]
+        within = np.isfinite(new) & (new <= ratio * new[:, :1] + 1e-12)
+        full = within[:, -1] & (width < n)
+        row, place = np.nonzero(within & ~full[:, None])
+        wide = np.flatnonzero(full)
+        distance = np.maximum(own[wide] + squares - 2 * vectors[wide] @ self.points.T, 0)
+        more, centroid = np.nonzero(distance <= ratio * distance.min(1, keepdims=True) + 1e-12)
+        return np.concatenate([row, wide[more]]), np.concatenate([beam[row, place], centroid])
 
 
 def lengthened(vectors: np.ndarray, longest: float) -> np.ndarray:
@@ -133,7 +141,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "
                     part = frame.iloc[at : at + ROWS]
                     own = np.stack(part.vector).astype(np.float64)
                     row, near = index.near(lengthened(own, index.longest) if listed else np.column_stack([own, np.zeros(len(own))]), ratio)
-                    yield part.iloc[row].assign(list=near)
+                    for first in range(0, len(row), PAIRS):
+                        yield part.iloc[row[first : first + PAIRS]].assign(list=near[first : first + PAIRS])
 
         return run
 

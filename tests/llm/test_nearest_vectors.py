@@ -33,3 +33,15 @@ def test_recall_against_all_vectors(spark, data_dir, monkeypatch, list_size):
     assert set(found.query_id) == set(expected) and (found.groupby("query_id").size() == 20).all()
     hits = sum(len({i for _, i in expected[q]} & set(p.vec_id)) for q, p in found.groupby("query_id"))
     assert hits >= 0.9 * len(found)
+
+
+def test_recall_with_many_more_lists_than_a_walk_keeps(spark, monkeypatch):
+    monkeypatch.setattr(module, "LIST_SIZE", 50)
+    # Made-up vectors without clusters: about half of their 400 lists are near enough to be read.
+    made = np.random.default_rng(3).normal(size=(20_200, 64))
+    made /= np.sqrt((made**2).sum(1))[:, None]
+    table = spark.createDataFrame([(i, v) for i, v in enumerate(made.tolist())], "vec_id long, embedding array<double>").repartition(4)
+    found = nearest(table.where("vec_id >= 200"), table.where("vec_id < 200")).toPandas()
+    expected = np.argsort(-made[:200] @ made[200:].T, 1)[:, :20] + 200
+    hits = sum(len(set(expected[q]) & set(p.vec_id)) for q, p in found.groupby("query_id"))
+    assert len(found) == 200 * 20 and hits >= 0.9 * len(found)
