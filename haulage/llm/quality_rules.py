@@ -3,7 +3,8 @@
 Everything here is DataFrame functions.  ``text_statistics`` measures whole
 texts; ``robust_distance`` estimates, for each language and source, where
 ordinary documents lie by the minimum covariance determinant, and measures how
-far every document is from there.
+far every document is from there.  Documents of a source with few of them are
+compared with all of their language, or with all there are.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ SYMBOLS = r"[#*$%&|<>]"
 SPREAD = {"word_length": 0.1, "symbols": 0.05, "repeats": 0.1, "same_lines": 0.5}
 SUBSET = 0.75  # share of a group that an estimate rests on
 STEPS = 3  # concentration steps
-LEAST_GROUP = 40  # smaller groups give no estimate, and none of their documents is rejected
+LEAST_GROUP = 40  # documents of smaller groups are judged by the estimate of a wider one
 CUTOFF = 6.0  # greatest distance kept, in standard deviations
 
 
@@ -120,8 +121,7 @@ def robust_estimates(rows: DataFrame, group: str, spread: dict[str, float]) -> D
     """
     names = list(spread)
     pairs = [(i, j) for i in range(len(names)) for j in range(i + 1)]
-    start = rows.groupBy(group).agg(F.count("*").alias("n"), *(F.percentile_approx(x, 0.5).alias(f"m_{i}") for i, x in enumerate(names)))
-    start = start.where(F.col("n") >= LEAST_GROUP).drop("n")
+    start = rows.groupBy(group).agg(*(F.percentile_approx(x, 0.5).alias(f"m_{i}") for i, x in enumerate(names)))
     estimates = start.withColumns({f"r_{i}_{j}": F.lit(spread[names[i]] if i == j else 0.0) for i, j in pairs}).checkpoint()
     for _ in range(STEPS):
         measured = rows.join(estimates, group).select(group, *names, distance(names).alias("d"))
@@ -132,16 +132,32 @@ def robust_estimates(rows: DataFrame, group: str, spread: dict[str, float]) -> D
     return estimates
 
 
+def with_wider(columns: tuple[str, ...]) -> Column:
+    """The group of a row by all ``columns``, then by one fewer from the end each time, down to the one of all rows."""
+    part = lambda i, used: F.when(F.lit(i < used), F.col(columns[i])).alias(f"by_{i}")
+    return F.array(*(F.struct(F.lit(used).alias("used"), *(part(i, used) for i in range(len(columns)))) for used in range(len(columns), -1, -1)))
+
+
+def judging_groups(rows: DataFrame) -> DataFrame:
+    """For the first of every ``groups`` the ``judge``: the narrowest with ``LEAST_GROUP`` documents that passed, or the one of all."""
+    sizes = rows.where(~F.col("base_failed")).select(F.explode("groups").alias("judge")).groupBy("judge").agg(F.count("*").alias("n"))
+    enough = sizes.where((F.col("n") >= LEAST_GROUP) | (F.col("judge.used") == 0)).drop("n")
+    choices = rows.select("groups").distinct().select(F.get("groups", F.lit(0)).alias("group"), F.explode("groups").alias("judge"))
+    return choices.join(enough, "judge").groupBy("group").agg(F.max_by("judge", "judge.used").alias("judge"))
+
+
 def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", group_cols: tuple[str, ...] = ("lang", "source")) -> DataFrame:
     """The statistics and verdict of every document.
 
     ``base_failed`` marks texts under 50 words and those with more than half of
     their words in repeated windows.  ``kept`` is false for these and for
     outliers: documents further than ``CUTOFF`` from the ordinary ones of the
-    same groups.  Null group values form a group.  Empty tables stay empty.
+    same groups.  Where fewer than ``LEAST_GROUP`` passed, the last of
+    ``group_cols`` is left out, and so on until all documents are compared.
+    Null group values form a group.  Empty tables stay empty.
     """
     checkpoint_root(docs.sparkSession)
-    counted = docs.select(F.col(id_col), F.struct(*(F.col(c) for c in group_cols)).alias("group"), text_statistics(F.col(text_col)).alias("s")).select(id_col, "group", "s.*")
+    counted = docs.select(F.col(id_col), with_wider(group_cols).alias("groups"), text_statistics(F.col(text_col)).alias("s")).select(id_col, "groups", "s.*")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     counted = counted.withColumn("base_failed", failed).checkpoint()
     words = F.greatest(F.col("n_words"), F.lit(1))
@@ -151,8 +167,11 @@ def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         "repeats": F.col("n_repeat_words") / words,
         "same_lines": F.log1p(F.col("n_dup_lines").cast("double")),
     })
-    estimates = robust_estimates(rows.where(~F.col("base_failed")), "group", SPREAD)
-    judged = rows.join(estimates, "group", "left").withColumn("distance", distance(list(SPREAD)))
+    judges = judging_groups(counted).checkpoint()
+    passed = rows.where(~F.col("base_failed")).select(F.explode("groups").alias("judge"), *SPREAD)
+    estimates = robust_estimates(passed.join(judges.select("judge").distinct(), "judge", "left_semi").checkpoint(), "judge", SPREAD)
+    found = judges.join(estimates, "judge").drop("judge")
+    judged = rows.withColumn("group", F.get("groups", F.lit(0))).join(found, "group", "left").withColumn("distance", distance(list(SPREAD)))
     kept = ~F.col("base_failed") & F.coalesce(F.col("distance") <= CUTOFF, F.lit(True))
     return judged.select(id_col, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", kept.alias("kept"), "distance")
 

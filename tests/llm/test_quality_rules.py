@@ -39,6 +39,21 @@ def test_outliers_are_judged_within_their_group(spark):
     assert [k for k, v in kept.items() if not v] == [200]
 
 
+def test_outliers_of_small_groups_are_judged_by_wider_ones(spark):
+    r = random.Random(6)
+    # Invented texts: every source has one document, and one language has two.
+    make = lambda share: " ".join("".join(r.choices("abcdefg", k=r.randint(2, 9))) + "$" * (r.random() < share) for _ in range(120))
+    rows = [(i, make(0), "en", f"site {i}") for i in range(60)] + [(100, make(0.6), "en", "shop"), (101, make(0.6), None, "shop"), (102, make(0), None, None)]
+    kept = {x.doc_id: x.kept for x in judge_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()}
+    assert len(kept) == len(rows) and [k for k, v in kept.items() if not v] == [100, 101]
+
+
+def test_most_junk_of_small_sources_goes(spark, data_dir):
+    labels = spark.read.parquet(f"{data_dir}/sf0.01/labels.parquet")
+    rows = document_verdicts(spark, f"{data_dir}/sf0.01").join(labels, "doc_id").where("not base_failed").toPandas()
+    assert rows.kept[rows.quality == 1].mean() > 0.99 and rows.kept[rows.quality == 0].mean() < 0.1
+
+
 def test_clean_documents_stay_and_most_junk_goes(spark, data_dir):
     labels = spark.read.parquet(f"{data_dir}/sf0.1/labels.parquet")
     rows = document_verdicts(spark, f"{data_dir}/sf0.1").join(labels, "doc_id").where("not base_failed").toPandas()
