@@ -34,6 +34,19 @@ def test_even_demand_is_forecast_evenly_despite_a_mistyped_date(spark):
     assert all(r.forecast_litres == pytest.approx(700) for r in rows)
 
 
+@pytest.mark.parametrize("hauling", [True, False])
+def test_forecast_follows_the_latest_days_after_a_standstill(spark, hauling):
+    # Ten days of work, ten of standstill, five of work at a higher rate, and one mistyped date.
+    restart = [dt(2024, 3, 24) + timedelta(days=i) for i in range(5)]
+    events, wide = history(spark, lambda day: 700, lambda day: 4 * hauling, extra=[("north pit", day, -1000.0) for day in restart] + [("north pit", dt(2042, 3, 1), -5.0)])
+    if hauling:
+        wide = wide.union(spark.createDataFrame([("north_pit", day) for day in restart], wide.schema))
+    rows = models.fuel_demand_forecast(events, wide).collect()
+    assert sorted(r.forecast_date for r in rows) == [date(2024, 3, 29) + timedelta(days=i) for i in range(14)]
+    # The last 28 days hold all fifteen days worked.
+    assert all(r.recent_daily_litres == pytest.approx((10 * 700 + 5 * 1000) / 15) for r in rows)
+
+
 def test_busy_weekdays_are_forecast_higher(spark):
     # Ten days from a Monday: cycles on Sundays only a third of other days'.
     events, wide = history(spark, lambda day: 700, lambda day: 2 if day.weekday() == 6 else 6)
