@@ -22,6 +22,8 @@ from haulage.llm.tokens import tokenizer_file
 from haulage.session import work_folder
 
 LEAST_QUALITY = 0.3
+# Pieces packed together; each carries its token ids.
+POOL_PIECES = 16_384
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,9 +32,13 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the classifier, trained on the labelled ones among them, gives ``LEAST_QUALITY`` or more."""
-    labels = spark.read.parquet(os.path.join(sf_dir, "labels.parquet"))
-    return docs.where(quality_score(F.col("text"), fit_quality(docs, labels)) >= LEAST_QUALITY)
+    """Documents that the classifier gives ``LEAST_QUALITY`` or more.
+
+    It learns from all labelled documents: few bad ones are left in ``docs``,
+    and without them it could not tell the two apart.
+    """
+    every, labels = (spark.read.parquet(os.path.join(sf_dir, f"{name}.parquet")) for name in ("documents", "labels"))
+    return docs.where(quality_score(F.col("text"), fit_quality(every, labels)) >= LEAST_QUALITY)
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,7 +56,7 @@ def new_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document in sequences of at most 1024 tokens."""
     pieces = token_pieces(docs, tokenizer_file("byte_bpe_50k.json"))
-    return pack_pieces(pieces, ["doc_id", "piece"], pools_for(docs.count()))
+    return pack_pieces(pieces, ["doc_id", "piece"], pools_for(docs.count(), POOL_PIECES), pool_pieces=POOL_PIECES)
 
 
 STAGES = [
