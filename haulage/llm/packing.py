@@ -174,17 +174,17 @@ def pack_pool(lengths: np.ndarray, budget: int) -> tuple[np.ndarray, np.ndarray,
     return sequence, offset, made
 
 
-def pools_for(rows: int) -> int:
+def pools_for(rows: int, pool_pieces: int = POOL_PIECES) -> int:
     """Pools to deal about ``rows`` pieces to."""
-    return max(1, round(rows / POOL_PIECES))
+    return max(1, round(rows / pool_pieces))
 
 
-def pack_pieces(pieces: DataFrame, keys: list[str], pools: int, budget: int = 1024, length_col: str = "length") -> DataFrame:
+def pack_pieces(pieces: DataFrame, keys: list[str], pools: int, budget: int = 1024, length_col: str = "length", pool_pieces: int = POOL_PIECES) -> DataFrame:
     """Adds ``sequence_id`` and ``offset`` to a table of pieces of 1 to ``budget`` tokens.
 
     ``keys`` identify a piece and deal it to one of ``pools`` partitions,
-    where pieces are packed ``POOL_PIECES`` at a time, so memory is bounded
-    whatever the number.  No piece is dropped; lengths outside the range raise
+    where pieces are packed ``pool_pieces`` at a time, so memory is bounded
+    whatever the number; take fewer for wide rows.  No piece is dropped; lengths outside the range raise
     an error.  Existing columns named
     ``sequence_id`` or ``offset`` are replaced.  An empty table stays empty.
     """
@@ -211,7 +211,7 @@ def pack_pieces(pieces: DataFrame, keys: list[str], pools: int, budget: int = 10
         for frame in frames:
             held.append(frame)
             n += len(frame)
-            if n >= POOL_PIECES:
+            if n >= pool_pieces:
                 yield flush()
                 held, n = [], 0
         if n:
