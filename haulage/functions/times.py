@@ -21,6 +21,9 @@ ISO_DATE_OPTIONAL_TIME = r"^(\d{4})-(\d{1,2})-(\d{1,2})(?:[ T](\d{1,2}):(\d{1,2}
 # A refuel clock: whole hours, optionally a dot and whole minutes (7.30, 7.3, 7).
 CLOCK_H_DOT_M = r"^(\d+)(?:\.(\d+))?$"
 
+# Minutes in 200,000 years: added to any date of four-digit year they stay within Spark's times.
+MOST_MINUTES = 200_000 * 366 * 24 * 60
+
 TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss"
 
 
@@ -51,21 +54,31 @@ def parse_iso_timestamp(c: Column | str) -> Column:
     return _validated_ntz(as_col(c), ISO_DATE_OPTIONAL_TIME)
 
 
+# Patterns that are parsed without regard to the session time zone.
+KNOWN_PATTERNS = {None: parse_iso_timestamp, "yyyy-M-d": parse_date_ymd, "yyyy-M-d H:m:s": parse_timestamp_ymd_hms}
+
+
+def parse_time(c: Column | str, pattern: str | None = None) -> Column:
+    """A time in ``pattern`` (none: an ISO date with an optional time); null for any other text."""
+    if pattern in KNOWN_PATTERNS:
+        return KNOWN_PATTERNS[pattern](c)
+    return F.try_to_timestamp(as_col(c), F.lit(pattern)).cast("timestamp_ntz")
+
+
 def clock_to_minutes(c: Column | str) -> Column:
     """Minutes after midnight of an ``H.MM`` refuel clock.
 
     The text splits at the dot into whole hours and whole minutes, a missing
     minute part meaning 0: ``7.30`` is 450, ``7.3`` is 423 (07:03), ``7`` is
-    420 and ``25.70`` is 1570 (02:10 next day).  Any other text gives null, and
-    so do hours or minutes over 99: such digits are a date or a code typed into
-    the wrong field.
+    420, ``25.70`` is 1570 (02:10 next day) and ``7.100`` is 520 (08:40).  Any
+    other text gives null, and so do digits beyond what a time can hold.
     """
     c = as_col(c)
     parts = F.split(c, r"\.")
     hours = F.try_element_at(parts, F.lit(1)).try_cast("long")
-    minutes = F.try_element_at(parts, F.lit(2)).try_cast("long")
-    minutes = F.when(F.get(parts, F.lit(1)).isNull(), 0).otherwise(minutes)
-    return F.when(c.rlike(CLOCK_H_DOT_M) & (hours <= 99) & (minutes <= 99), hours * 60 + minutes)
+    minutes = F.when(F.get(parts, F.lit(1)).isNull(), 0).otherwise(F.get(parts, F.lit(1)).try_cast("long"))
+    total = F.try_add(F.try_multiply(hours, F.lit(60)), minutes)
+    return F.when(c.rlike(CLOCK_H_DOT_M) & (total <= MOST_MINUTES), total)
 
 
 def add_minutes(ts: Column | str, minutes: Column) -> Column:

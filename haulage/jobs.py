@@ -448,3 +448,22 @@ def dataset_format_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
     from haulage.plans.exports import format_roundtrip
 
     return format_roundtrip(spark, _fleet(spark, source_dir).refuel_rounds, work_folder(spark, "format-roundtrip"))
+
+
+# what later files, unknown sensors and the fuel model reveal
+def fuel_report_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
+    from haulage.plans.restatements import fuel_report_restatements as build
+
+    return build(_fleet(spark, source_dir).raw)
+
+
+def unexplained_fuel_rounds(spark: SparkSession, source_dir: str) -> DataFrame:
+    from haulage.plans.models import unexplained_fuel_rounds as build
+
+    return build(_fleet(spark, source_dir).cycles_in_rounds)
+
+
+def undeclared_readings(spark: SparkSession, source_dir: str) -> DataFrame:
+    from haulage.plans.cycles import undeclared_readings as build
+
+    return build(_fleet(spark, source_dir).repeated_truck_readings)

@@ -5,13 +5,7 @@ column names as arguments, so the fleet jobs in :mod:`haulage.plans` only
 bind them to their tables.
 """
 
-from haulage.operators.columns import (
-    clean_column_names,
-    drop_all_null,
-    rename_columns,
-    require_keys,
-    select_by_header,
-)
+from haulage.operators.columns import select_by_header
 from haulage.operators.dedupe import keep_greatest
 from haulage.operators.tables import (
     bools_as_text,
@@ -26,13 +20,9 @@ from haulage.operators.intervals import contained_join
 from haulage.operators.allocation import share_by_weight
 from haulage.operators.quantiles import approx_quantiles, exact_quantiles, iqr_filter
 from haulage.operators.pivot import long_to_wide
-from haulage.operators.standard import cast_columns, standard_clean
+from haulage.operators.standard import Declaration, clean_declared, stack_parts
 
 __all__ = [
-    "clean_column_names",
-    "drop_all_null",
-    "rename_columns",
-    "require_keys",
     "select_by_header",
     "keep_greatest",
     "bools_as_text",
@@ -48,6 +38,7 @@ __all__ = [
     "exact_quantiles",
     "iqr_filter",
     "long_to_wide",
-    "cast_columns",
-    "standard_clean",
+    "Declaration",
+    "clean_declared",
+    "stack_parts",
 ]

@@ -1,8 +1,8 @@
-"""Column naming, projection and null filters."""
+"""Columns by header."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,11 +12,6 @@ def _norm(name: str) -> str:
     return name.strip().lower()
 
 
-def clean_column_names(df: DataFrame) -> DataFrame:
-    """Lower-case and strip every column name; inner spaces stay."""
-    return df.toDF(*[_norm(c) for c in df.columns])
-
-
 def select_by_header(
     df: DataFrame, mapping: Mapping[str, str], required: bool = True
 ) -> DataFrame:
@@ -41,24 +36,3 @@ def select_by_header(
     if missing and required:
         raise ValueError(f"missing expected columns: {missing}; found {df.columns}")
     return df.select(*cols)
-
-
-def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """Rename columns in mapping order; names that are absent are ignored."""
-    present = {k: v for k, v in mapping.items() if k in df.columns}
-    return df.withColumnsRenamed(present) if present else df
-
-
-def drop_all_null(df: DataFrame, subset: Iterable[str] | None = None) -> DataFrame:
-    """Drop a row only when every column of ``subset`` (default: all) is null."""
-    subset = list(subset) if subset is not None else df.columns
-    return df.na.drop(how="all", subset=subset)
-
-
-def require_keys(df: DataFrame, keys: Iterable[str]) -> DataFrame:
-    """Drop a row when any key column is null."""
-    cond = None
-    for k in keys:
-        c = F.col(k).isNotNull()
-        cond = c if cond is None else cond & c
-    return df if cond is None else df.where(cond)

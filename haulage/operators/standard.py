@@ -1,101 +1,116 @@
-"""Parameterised cleaning of any raw table: names, blanks, text rule, types, keys.
+"""Cleaning of any raw table by a declaration: names, types, formats, keys and order.
 
-The fleet cleaners in :mod:`haulage.plans.cleaning` are specialisations of
-:func:`standard_clean` with the fleet tables' parameters and cheaper,
-pushdown-friendly blank tests.
+The fleet tables of :mod:`haulage.plans.cleaning` are declarations of this
+kind.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
-from haulage.functions.text import normalize_text
-from haulage.operators.columns import clean_column_names, drop_all_null, require_keys
+from haulage.functions.numbers import parse_decimal, parse_whole
+from haulage.functions.text import has_text, normalize_text, unquoted_text
+from haulage.functions.times import parse_time
 from haulage.operators.dedupe import keep_greatest
 
-# Declared type names -> Spark SQL types.
-DECLARED_TYPES = {
-    "string": "string",
-    "int": "bigint",
-    "int64": "bigint",
-    "float": "double",
-    "float64": "double",
-    "datetime64[ns]": "timestamp_ntz",
+# Declared type names and how a raw text becomes a value; what does not convert is null.
+TEXT_TYPE = "string"
+PARSERS = {
+    "int": lambda c, _: parse_whole(unquoted_text(c)),
+    "int64": lambda c, _: parse_whole(unquoted_text(c)),
+    "float": lambda c, _: parse_decimal(unquoted_text(c)),
+    "float64": lambda c, _: parse_decimal(unquoted_text(c)),
+    "datetime64[ns]": lambda c, pattern: parse_time(unquoted_text(c), pattern),
 }
 
-# Bookkeeping column some exports carry; it is never data.
-BOOKKEEPING_COLUMNS = ("cols_changed",)
 
+@dataclass(frozen=True)
+class Declaration:
+    """How a raw table is cleaned.
 
-def _typed(c: Column, declared: str, fmt: str | None) -> Column:
-    if declared not in DECLARED_TYPES:
-        raise ValueError(f"unsupported declared type {declared!r}; expected one of {sorted(DECLARED_TYPES)}")
-    target = DECLARED_TYPES[declared]
-    if target == "timestamp_ntz":
-        if fmt:
-            # Parsed with a Spark datetime pattern, then read as wall-clock time.
-            return F.try_to_timestamp(c, F.lit(fmt)).cast("timestamp_ntz")
-        return c.try_cast("timestamp_ntz")
-    if target == "bigint":
-        # "12.0" is a whole number in exports; drop a zero fraction before the cast.
-        return F.regexp_replace(c.cast("string"), r"\.0+$", "").try_cast("bigint")
-    return c.try_cast(target)
+    ``names`` renames headers, compared without case and outer spaces; other
+    columns keep their header in lower case.  ``keep`` lists the columns of
+    the result in order (default: all but ``ignored``).  Columns without an
+    entry in ``types`` are text.  ``formats`` gives the pattern of a time
+    column.  Renames and types of columns that a table lacks are ignored.
 
+    With ``keys``, rows with a null key go and one row per key stays: the
+    greatest by ``order``, then by the other columns in order of their names,
+    nulls lowest.  Without keys, equal rows count once.
+    """
 
-def cast_columns(df: DataFrame, dtypes: Mapping[str, str], formats: Mapping[str, str] | None = None) -> DataFrame:
-    """Cast columns to declared types in one projection; absent columns are skipped.
+    names: Mapping[str, str] = field(default_factory=dict)
+    types: Mapping[str, str] = field(default_factory=dict)
+    keep: Sequence[str] = ()
+    formats: Mapping[str, str] = field(default_factory=dict)
+    keys: Sequence[str] = ()
+    order: Sequence[str] = ()
+    ignored: Sequence[str] = ("cols_changed",)
 
-    Values that do not convert become null.  An unknown declared type
-    raises ``ValueError``.
-    """
-    formats = formats or {}
-    exprs = {c: _typed(F.col(c), t, formats.get(c)) for c, t in dtypes.items() if c in df.columns}
-    for c, t in dtypes.items():
-        if c not in df.columns and t not in DECLARED_TYPES:
-            raise ValueError(f"unsupported declared type {t!r}")
-    return df.withColumns(exprs) if exprs else df
-
-
-def standard_clean(
-    df: DataFrame,
-    col_names: Mapping[str, str] | None = None,
-    dtype: Mapping[str, str] | None = None,
-    primary_keys: Sequence[str] | None = None,
-    order_by: Sequence[str] | None = None,
-    usecols: Sequence[str] | None = None,
-    dt_format: Mapping[str, str] | None = None,
-    partition_key: str | None = None,
-) -> DataFrame:
-    """Clean a raw table by declared parameters.
-
-    Steps, in order: drop bookkeeping columns; lower-case and strip column
-    names; rename (source names compared lower-cased); drop rows whose data
-    columns are all null; apply the text rule to every text column; keep
-    ``usecols`` (a missing one raises); cast to ``dtype``; drop rows with a
-    null key; keep the greatest row per key by ``order_by`` then the other
-    columns, or the distinct rows when there is no key.
+    def __post_init__(self):
+        unknown = {t for t in self.types.values() if t != TEXT_TYPE and t not in PARSERS}
+        if unknown:
+            raise ValueError(f"unsupported declared types {sorted(unknown)}; expected one of {[TEXT_TYPE, *PARSERS]}")
+
+
+def _header(name: str) -> str:
+    return name.strip().lower()
+
+
+def raw_columns(df: DataFrame, declared: Declaration) -> dict[str, Column]:
+    """The declared columns to keep, each with its raw column; a missing one raises ``ValueError``."""
+    names = {_header(k): v for k, v in declared.names.items()}
+    found: dict[str, Column] = {}
+    for column in df.columns:
+        name = names.get(_header(column), _header(column))
+        if name not in declared.ignored:
+            found.setdefault(name, F.col(f"`{column}`"))
+    missing = [c for c in declared.keep if c not in found]
+    if missing:
+        raise ValueError(f"missing columns {missing}; found {df.columns}")
+    return {c: found[c] for c in declared.keep or found}
+
+
+def cast_declared(raw: Mapping[str, Column], declared: Declaration) -> dict[str, Column]:
+    """Each column's value: the text rule for texts, else the parse of its declared type."""
+
+    def value(name: str, c: Column) -> Column:
+        parse = PARSERS.get(declared.types.get(name, TEXT_TYPE))
+        return parse(c.cast("string"), declared.formats.get(name)) if parse else normalize_text(c.cast("string"))
+
+    return {name: value(name, c) for name, c in raw.items()}
+
+
+def clean_declared(df: DataFrame, declared: Declaration, distinct: bool = True) -> DataFrame:
+    """Clean a raw table by ``declared``; rows without any value are dropped.
+
+    With ``distinct=False`` a table without keys keeps its repeated rows, for
+    results that repeats cannot change: this saves a shuffle.
     """
-    df = df.drop(*[c for c in BOOKKEEPING_COLUMNS if c in df.columns])
-    df = clean_column_names(df)
-    if col_names:
-        mapping = {k.strip().lower(): v for k, v in col_names.items()}
-        df = df.withColumnsRenamed({k: v for k, v in mapping.items() if k in df.columns})
-    data_cols = [c for c in df.columns if c != partition_key]
-    df = drop_all_null(df, data_cols)
-    text = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType) and f.name != partition_key]
-    df = df.withColumns({c: normalize_text(F.col(c)) for c in text})
-    if usecols:
-        missing = [c for c in usecols if c not in df.columns]
-        if missing:
-            raise ValueError(f"missing columns {missing}; found {df.columns}")
-        df = df.select(*usecols)
-    if dtype:
-        df = cast_columns(df, dtype, dt_format)
-    if primary_keys:
-        df = require_keys(df, primary_keys)
-        return keep_greatest(df, list(primary_keys), list(order_by or []))
-    return df.distinct()
+    raw = raw_columns(df, declared)
+    values = cast_declared(raw, declared)
+    # The tests read raw values, texts first: the optimizer has little to
+    # repeat when it moves the filter to the scan.
+    says = {c: has_text(raw[c].cast("string")) if declared.types.get(c, TEXT_TYPE) == TEXT_TYPE else values[c].isNotNull() for c in raw}
+    texts_first = sorted(says, key=lambda c: declared.types.get(c, TEXT_TYPE) != TEXT_TYPE)
+    rows = df.where(reduce(and_, (says[c] for c in declared.keys)) if declared.keys else reduce(or_, (says[c] for c in texts_first)))
+    typed = rows.select(*(value.alias(name) for name, value in values.items()))
+    if declared.keys:
+        return keep_greatest(typed, declared.keys, declared.order)
+    return typed.distinct() if distinct else typed
+
+
+def stack_parts(parts: Mapping[str, DataFrame]) -> DataFrame:
+    """All rows of a table that was delivered in parts; parts with other columns raise ``ValueError``."""
+    (first, whole), *others = parts.items()
+    for name, part in others:
+        if sorted(part.columns) != sorted(whole.columns):
+            raise ValueError(f"part {name!r} has columns {part.columns}, part {first!r} has {whole.columns}")
+        whole = whole.unionByName(part)
+    return whole

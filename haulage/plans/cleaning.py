@@ -1,9 +1,9 @@
 """Cleaning the raw exports into typed, normalised, duplicate-free tables.
 
-Each raw table gets the same treatment: headers matched ignoring case and
-spaces, every text value through :func:`normalize_text`, declared parses
-(dates, times, numbers), blank rows dropped, then one row per distinct row
-or, for the refuel log, one row per key.
+Each raw table has a declaration for :func:`haulage.operators.standard.clean_declared`:
+headers matched ignoring case and spaces, the text rule or a declared parse
+for every value, blank rows dropped, then one row per distinct row or, for the
+refuel log, one row per key.
 """
 
 from __future__ import annotations
@@ -11,16 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulage.functions.text import unquoted_text
-from haulage.functions import (
-    has_text,
-    normalize_text,
-    parse_date_ymd,
-    parse_decimal,
-    parse_iso_timestamp,
-    parse_timestamp_ymd_hms,
-)
-from haulage.operators import keep_greatest, select_by_header
+from haulage.operators import select_by_header
+from haulage.operators.standard import Declaration, cast_declared, clean_declared, raw_columns
 
 # Raw header -> clean column, in output order, per table.
 UNIT_REGISTER_COLUMNS = {
@@ -65,41 +57,36 @@ REFUEL_KEYS = ("dumptruck_code", "refuel_date", "refuel_time_offset")
 REFUEL_SURVIVOR_ORDER = ("customer", "refuel_qty", "refuel_shift")
 
 
-def _any_value(checks: list) -> F.Column:
-    """OR of per-column "has a value" checks, cheapest first so the rest rarely run."""
-    out = checks[0]
-    for c in checks[1:]:
-        out = out | c
-    return out
-
+def _declare(names: dict[str, str], **rest) -> Declaration:
+    return Declaration(names, keep=tuple(names.values()), **rest)
 
-def _normalised(df: DataFrame, mapping: dict[str, str], text_cols: list[str] | None = None) -> DataFrame:
-    """Select by header, drop rows left blank by the text rule, then apply it.
 
-    The blank test runs on raw values with plain checks before the
-    normalising projection, so the optimizer has no expensive expression
-    to repeat when it pushes the filter towards the scan.
-    """
-    df = select_by_header(df, mapping, required=True)
-    text_cols = list(mapping.values()) if text_cols is None else text_cols
-    others = [c for c in mapping.values() if c not in text_cols]
-    df = df.where(_any_value([has_text(F.col(c)) for c in text_cols] + [F.col(c).isNotNull() for c in others]))
-    return df.withColumns({c: normalize_text(F.col(c)) for c in text_cols})
+UNIT_REGISTER = _declare(UNIT_REGISTER_COLUMNS)
+CREW_ROSTER = _declare(CREW_ROSTER_COLUMNS, types={"date": "datetime64[ns]"}, formats={"date": "yyyy-M-d"})
+REFUEL_LOG = _declare(REFUEL_LOG_COLUMNS, types={"refuel_date": "datetime64[ns]", "refuel_qty": "float64"}, keys=REFUEL_KEYS, order=REFUEL_SURVIVOR_ORDER)
+# Refuel exports taken together: codes are numbers, and the newest file's correction wins.
+REFUEL_PARTS = _declare(
+    REFUEL_LOG_COLUMNS | {"source_file": "source_file"},
+    types=REFUEL_LOG.types | {"dumptruck_code": "int64"},
+    keys=REFUEL_KEYS,
+    order=("source_file", *REFUEL_SURVIVOR_ORDER),
+)
+TRUCK_READINGS = _declare(
+    TRUCK_READINGS_COLUMNS,
+    types={"cycle_start_time": "datetime64[ns]", "parameter_values": "float64"},
+    formats={"cycle_start_time": "yyyy-M-d H:m:s"},
+)
+SHIFT_CALENDAR = _declare(SHIFT_CALENDAR_COLUMNS, types={"shift_1_hour": "int64", "shift_2_hour": "int64"})
 
 
 def clean_unit_register(raw: DataFrame) -> DataFrame:
     """Machine register: text rule on all five columns, blank rows dropped, distinct rows."""
-    return _normalised(raw, UNIT_REGISTER_COLUMNS).distinct()
+    return clean_declared(raw, UNIT_REGISTER)
 
 
 def clean_crew_roster(raw: DataFrame) -> DataFrame:
     """Crew roster: text rule, ``date`` parsed as ``yyyy-M-d`` (else null), blank rows dropped, distinct rows."""
-    df = select_by_header(raw, CREW_ROSTER_COLUMNS, required=True)
-    texts = [c for c in CREW_ROSTER_COLUMNS.values() if c != "date"]
-    date = parse_date_ymd(normalize_text(F.col("date")))
-    df = df.where(_any_value([has_text(F.col(c)) for c in texts] + [date.isNotNull()]))
-    df = df.select(date.alias("date"), *[normalize_text(F.col(c)).alias(c) for c in texts])
-    return df.select(*CREW_ROSTER_COLUMNS.values()).distinct()
+    return clean_declared(raw, CREW_ROSTER)
 
 
 def typed_refuel_rows(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -111,16 +98,10 @@ def typed_refuel_rows(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     headers = {h: h for h in REFUEL_LOG_COLUMNS}
     headers.update({c: c for c in keep if c not in headers})
     canon = select_by_header(raw, headers, required=True)
-    df = canon.select(
-        *[normalize_text(F.col(h)).alias(out) for h, out in REFUEL_LOG_COLUMNS.items()],
+    return canon.select(
+        *[value.alias(name) for name, value in cast_declared(raw_columns(canon, REFUEL_LOG), REFUEL_LOG).items()],
         *[F.col(c).alias(f"_raw_{c}") for c in keep],
     )
-    return df.withColumns(
-        {
-            "refuel_date": parse_iso_timestamp(F.col("refuel_date")),
-            "refuel_qty": parse_decimal(F.col("refuel_qty")),
-        }
-    )
 
 
 def clean_refuel_log(raw: DataFrame) -> DataFrame:
@@ -130,47 +111,13 @@ def clean_refuel_log(raw: DataFrame) -> DataFrame:
     shift label, nulls lowest, so of two corrected entries -200 beats -900.
     ``101`` and ``101.0`` are different keys here.
     """
-    canon = select_by_header(raw, {h: h for h in REFUEL_LOG_COLUMNS}, required=True)
-    # A row with every key present is not blank, so the key test replaces the blank test.
-    canon = canon.where(
-        has_text(F.col("DumptruckCode"))
-        & has_text(F.col("RefuelTime"))
-        & parse_iso_timestamp(normalize_text(F.col("RefuelDate"))).isNotNull()
-    )
-    df = typed_refuel_rows(canon)
-    return keep_greatest(df, REFUEL_KEYS, REFUEL_SURVIVOR_ORDER).select(*REFUEL_LOG_COLUMNS.values())
+    return clean_declared(raw, REFUEL_LOG)
 
 
 def typed_readings(raw: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Telemetry rows after the text rule and parses; ``extra`` raw columns pass through."""
-    mapping = dict(TRUCK_READINGS_COLUMNS)
-    for c in extra:
-        mapping[c] = c
-    df = select_by_header(raw, mapping, required=True)
-    texts = ["customer_name", "dumptruck_serial_number", "dumptruck_model", "parameter_name"]
-    return df.withColumns(
-        {
-            **{c: normalize_text(F.col(c)) for c in texts},
-            "cycle_start_time": parse_timestamp_ymd_hms(unquoted_text(F.col("cycle_start_time"))),
-            "parameter_values": parse_decimal(unquoted_text(F.col("parameter_values"))),
-        }
-    )
-
-
-def _readings_with_values(raw: DataFrame) -> DataFrame:
-    """Raw telemetry rows that keep at least one value after cleaning."""
-    h = {k: k for k in TRUCK_READINGS_COLUMNS}
-    canon = select_by_header(raw, {**h, **{c: c for c in raw.columns if c not in h}}, required=True)
-    texts = ["CustomerName", "SerialNumber", "UnitModel", "ParameterName"]
-    return canon.where(
-        _any_value(
-            [has_text(F.col(c)) for c in texts]
-            + [
-                parse_timestamp_ymd_hms(unquoted_text(F.col("ValueDate"))).isNotNull(),
-                parse_decimal(unquoted_text(F.col("ParameterValues"))).isNotNull(),
-            ]
-        )
-    )
+    values = cast_declared(raw_columns(raw, TRUCK_READINGS), TRUCK_READINGS)
+    return raw.select(*[value.alias(name) for name, value in values.items()], *extra)
 
 
 def clean_truck_readings(raw: DataFrame, distinct: bool = True) -> DataFrame:
@@ -181,21 +128,19 @@ def clean_truck_readings(raw: DataFrame, distinct: bool = True) -> DataFrame:
     is left to a consumer that is insensitive to repeats (the pivot takes a
     maximum), which saves a shuffle of the largest table.
     """
-    df = typed_readings(_readings_with_values(raw))
-    return df.distinct() if distinct else df
+    return clean_declared(raw, TRUCK_READINGS, distinct)
 
 
 def clean_readings_by_file(raw: DataFrame) -> DataFrame:
     """Telemetry cleaned within each export file: one row per distinct (file, reading)."""
-    df = typed_readings(_readings_with_values(raw), extra=("source_file",))
-    return df.select("source_file", *TRUCK_READINGS_COLUMNS.values()).distinct()
+    df = typed_readings(raw, extra=("source_file",))
+    return df.dropna("all", subset=list(TRUCK_READINGS_COLUMNS.values())).select("source_file", *TRUCK_READINGS_COLUMNS.values()).distinct()
 
 
 def clean_shift_calendar(raw: DataFrame) -> DataFrame:
     """Shift calendar: customer through the text rule, hours as integers, distinct rows."""
-    df = _normalised(raw, SHIFT_CALENDAR_COLUMNS, text_cols=["customer"])
-    df = df.withColumns({h: F.col(h).cast("int") for h in ("shift_1_hour", "shift_2_hour")})
-    return df.distinct()
+    df = clean_declared(raw, SHIFT_CALENDAR, distinct=False)
+    return df.withColumns({h: F.col(h).try_cast("int") for h in ("shift_1_hour", "shift_2_hour")}).distinct()
 
 
 def store_readings_by_file(cleaned_by_file: DataFrame, path: str) -> None:

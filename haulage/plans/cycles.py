@@ -86,6 +86,23 @@ def wide_payloads(readings: DataFrame, fill: bool = True) -> DataFrame:
     return wide.select(*WIDE_INDEX, *MEASURE_COLUMNS, *OTHER_PARAMETER_COLUMNS)
 
 
+def undeclared_readings(readings: DataFrame) -> DataFrame:
+    """:func:`wide_payloads` with a map of the readings that no column is declared for.
+
+    ``other_readings`` maps each further parameter name of the cycle to its
+    greatest value, so a new sensor needs no new column; names without a
+    value are left out, and a cycle without any has an empty map.  One shuffle
+    by cycle serves both the greatest value of each name and the wide row.
+    """
+    r = readings.withColumn("dumptruck_serial_number", strip_trailing_zero(F.col("dumptruck_serial_number")))
+    greatest = r.repartition(*WIDE_INDEX).groupBy(*WIDE_INDEX, "parameter_name").agg(F.max("parameter_values").alias("value"))
+    name, value = F.col("parameter_name"), F.col("value")
+    declared = {c: F.max(F.when(name == p, value)) for p, c in PARAMETER_COLUMNS.items()}
+    other = F.collect_list(F.when(~name.isin(*PARAMETER_COLUMNS) & value.isNotNull(), F.struct(name, value)))
+    wide = greatest.groupBy(*WIDE_INDEX).agg(*(c.alias(n) for n, c in declared.items()), F.map_from_entries(other).alias("other_readings"))
+    return fill_measures(wide).select(*WIDE_INDEX, *MEASURE_COLUMNS, *OTHER_PARAMETER_COLUMNS, "other_readings")
+
+
 def fill_measures(wide: DataFrame) -> DataFrame:
     """Missing measure readings count as 0."""
     return wide.na.fill(0.0, list(MEASURE_COLUMNS))

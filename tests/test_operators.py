@@ -173,38 +173,45 @@ def test_pooled_ols_least_norm(spark):
     assert np.allclose([got["a"], got["b"], got[None]], b, atol=1e-6)
 
 
-def test_standard_clean_matches_fleet_cleaner(spark):
-    from haulage.operators import standard_clean
-    from haulage.plans.cleaning import clean_refuel_log
-    from haulage.sources.schemas import RAW_SCHEMAS
-
-    # made-up refuel rows: a corrected entry, a copy, a blank row, a row without clock
-    rows = [
-        ("101", "2024-03-01", "18.30", "2", "-200", "North_Pit", "f1.csv"),
-        ("101", "2024-03-01", "18.30", "2", "-900", "North_Pit", "f1.csv"),
-        ("101", "2024-03-01", "18.30", "2", "-900", "North_Pit", "f2.csv"),
-        (None, None, None, None, None, None, "f2.csv"),
-        ("102", "2024-03-01", None, "1", "-5", "North_Pit", "f2.csv"),
-        (" '103' ", "2024-03-02 00:00:00", "7.3", "NS", "-1.5", "South_Pit", "f2.csv"),
-    ]
-    raw = spark.createDataFrame(rows, RAW_SCHEMAS["refuel_log"])
-    generic = standard_clean(
-        raw.drop("source_file"),
-        col_names={"DumptruckCode": "dumptruck_code", "RefuelDate": "refuel_date", "RefuelTime": "refuel_time_offset",
-                   "RefuelShift": "refuel_shift", "RefuelQuantity": "refuel_qty", "SourceCustomer": "customer"},
-        dtype={"refuel_date": "datetime64[ns]", "refuel_qty": "float64"},
-        primary_keys=["dumptruck_code", "refuel_time_offset", "refuel_date"],
-        usecols=["dumptruck_code", "refuel_date", "refuel_time_offset", "refuel_shift", "refuel_qty", "customer"],
-    )
-    assert sorted(map(tuple, generic.collect())) == sorted(map(tuple, clean_refuel_log(raw).collect()))
+# Made-up refuel rows of two parts: a correction, a copy, a blank row, a row without clock.
+PARTS = {
+    "newer": [("101.7", "2024-03-01", "18.30", "2", "-200", "North_Pit", "f2.csv", "x"), (None, None, None, None, None, None, "f2.csv", None), ("102", "2024-03-01", None, "1", "-5", "North_Pit", "f2.csv", None)],
+    "older": [("101", "2024-03-01 00:00:00", "18.30", "2", "-100", "South_Pit", "f1.csv", None), ("'103'", "2024-03-02", "7.3", "NS", "inf", "nan", "f1.csv", "y"), ("x7", "2024-03-02", "7.3", "NS", "1", "A", "f1.csv", "y")],
+}
 
 
-def test_cast_columns_rejects_unknown_type(spark):
-    import pytest
+def test_parts_are_cleaned_by_their_declaration(spark):
+    from dataclasses import replace
+    from datetime import datetime
 
-    from haulage.operators import cast_columns
+    from haulage.operators import clean_declared, stack_parts
+    from haulage.plans.cleaning import REFUEL_PARTS
+    from haulage.sources.schemas import RAW_SCHEMAS
 
-    df = spark.createDataFrame([("12.0", "x")], "a string, b string")
-    assert cast_columns(df, {"a": "int64", "zz": "float"}).collect()[0].a == 12
-    with pytest.raises(ValueError):
-        cast_columns(df, {"b": "decimal"})
+    parts = {n: spark.createDataFrame(rows, [*RAW_SCHEMAS["refuel_log"].names, " Cols_Changed"]) for n, rows in PARTS.items()}
+    got = sorted(map(tuple, clean_declared(stack_parts(parts), REFUEL_PARTS).collect()))
+    assert got == [
+        (101, datetime(2024, 3, 1), "18.30", "2", -200.0, "north_pit", "f2.csv"),
+        (103, datetime(2024, 3, 2), "7.3", "ns", None, None, "f1.csv"),
+    ]
+    with pytest.raises(ValueError, match="part 'older' has columns"):
+        stack_parts(parts | {"older": parts["older"].drop("RefuelShift")})
+    with pytest.raises(ValueError, match="missing columns"):
+        clean_declared(parts["older"].drop("RefuelShift"), REFUEL_PARTS)
+    with pytest.raises(ValueError, match="decimal"):
+        replace(REFUEL_PARTS, types={"refuel_qty": "decimal"})
+    loose = replace(REFUEL_PARTS, keep=(), keys=(), names={"Nothing": "n"}, types={"nothing": "int64"})
+    assert clean_declared(parts["older"], loose).columns == [n.lower() for n in RAW_SCHEMAS["refuel_log"].names]
+
+
+def test_declared_types(spark):
+    from haulage.operators import Declaration, clean_declared
+
+    texts = ["101.0", "-7.", "+5.9", "9223372036854775808", "1e3", "nan", "' 8'", "2024-3-9 1:02:03", None]
+    df = spark.createDataFrame([(i, t, t, t) for i, t in enumerate(texts)], "id long, n string, x string, t string")
+    types = {"id": "int", "n": "int64", "x": "float", "t": "datetime64[ns]"}
+    for formats in ({"t": "yyyy-M-d H:m:s"}, {"t": "yyyy-M-d H:mm:ss"}):
+        rows = sorted(map(tuple, clean_declared(df, Declaration(types=types, formats=formats)).collect()))
+        assert [r[1] for r in rows] == [101, -7, 5, None, None, None, 8, None, None]
+        assert [r[2] for r in rows] == [101.0, -7.0, 5.9, 9223372036854775808.0, 1000.0, None, 8.0, None, None]
+        assert [str(r[3]) for r in rows] == ["None"] * 7 + ["2024-03-09 01:02:03", "None"]

@@ -1,8 +1,9 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
-from haulage.functions.times import clock_to_minutes
+from haulage.functions.times import add_minutes, clock_to_minutes
 from haulage.plans.raw import load_one
 from haulage.sources.io import read_dataset, write_dataset
 from haulage.sources.store import TableStore
@@ -15,10 +16,12 @@ def test_partition_values_keep_their_type(spark, tmp_path):
     assert sorted(map(tuple, back.select("code", "n").collect())) == [("007", 1), ("12", 2)]
 
 
-def test_digits_typed_as_clock_give_no_time(spark):
-    clocks = ["7.3", "25.70", "7", "20250106", "99999999999", "7.99999999999", "99999999999999999999.1", "7."]
+def test_every_whole_clock_is_a_time(spark):
+    clocks = ["7.3", "25.70", "7", "7.100", "100", "20250106", "99999999999", "7.99999999999999", "99999999999999999999.1", "7.", "7:30"]
     rows = spark.createDataFrame([(c,) for c in clocks], "c string").select(clock_to_minutes("c").alias("m")).collect()
-    assert [r.m for r in rows] == [423, 1570, 420, None, None, None, None, None]
+    assert [r.m for r in rows] == [423, 1570, 420, 520, 6000, 20250106 * 60, *[None] * 5]
+    late = spark.sql("SELECT timestamp_ntz'9999-12-31' AS t").select(add_minutes("t", clock_to_minutes(F.lit("1756000000"))).alias("t"))
+    assert late.where("t > timestamp_ntz'9999-12-31'").count() == 1
 
 
 def test_a_stopped_commit_leaves_the_version_before(spark, tmp_path, monkeypatch):
