@@ -1,25 +1,22 @@
 """The daily batch: five raw inputs to sixteen stored tables and three reports.
 
 Each stage reads the tables the previous stages stored, never their plans,
-so no step is recomputed and every stored table cuts the lineage.  Tables
-are committed all-or-nothing through :class:`TableStore`; a commit records
-its run and a fingerprint of the inputs.  A run that stopped part way
-resumes from the first table it did not commit; a run after a finished one,
-or on new inputs, recomputes everything.
+so no step is recomputed and every stored table cuts the lineage.  A run has
+a folder of its own, and a table in it counts as stored once Spark has marked
+it complete.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulage.plans import cleaning, cycles, fuel, refuels, reports, roster, units
+from haulage.sources.buckets import is_complete
 from haulage.sources.io import raw_table_path, read_raw_table
 from haulage.sources.schemas import RAW_TABLES
-from haulage.sources.store import TableStore
 
 # The stored tables, in the order the job produces them.
 STORED_TABLES = (
@@ -47,35 +44,28 @@ def input_paths(source_dir: str, fmt: str = "parquet") -> dict[str, str]:
     return {t: raw_table_path(source_dir, t, fmt) for t in RAW_TABLES}
 
 
-def _run_tag(store: TableStore, names: tuple[str, ...], work: str) -> str:
-    """The tag of the last run if it did the same work and did not finish, else a new one."""
-    first, last = ((store.committed(name) or {}).get("tag", "") for name in (names[0], names[-1]))
-    return first if first != last and first.startswith(work) else work + uuid.uuid4().hex
-
-
 def run_daily_job(
     spark: SparkSession,
     inputs: dict[str, str],
-    output_root: str,
+    run_folder: str,
     fmt: str = "parquet",
     trim: bool = False,
     after_stage: Callable[[str], None] | None = None,
 ) -> DataFrame:
-    """Run (or resume) the daily batch and return ``(table_name, row_count)`` per stored table.
+    """Run the daily batch and return ``(table_name, row_count)`` per stored table.
 
-    ``inputs`` maps each raw table name to its path; ``output_root`` is the
-    folder of stored tables.  ``trim`` also stores the outlier-trimmed
-    reports.  ``after_stage`` is called with each table name once it is
-    committed (for progress reporting).
+    ``inputs`` maps each raw table name to its path.  ``run_folder`` is this
+    run's own folder: started again on it after a failure, the job keeps the
+    tables that Spark finished writing and goes on with the next.  ``trim``
+    also stores the outlier-trimmed reports.  ``after_stage`` is called with
+    each table name once it is stored (for progress reporting).
     """
-    store = TableStore(spark, output_root)
     names = STORED_TABLES + (TRIMMED_TABLES if trim else ())
-    tag = _run_tag(store, names, store.fingerprint([inputs[t] for t in RAW_TABLES]) + (":trimmed:" if trim else ":plain:"))
     raw = {t: read_raw_table(spark, inputs[t], t, fmt) for t in RAW_TABLES}
     calendar = cleaning.clean_shift_calendar(raw["shift_calendar"])
 
     def rd(name: str) -> DataFrame:
-        return store.read(name)
+        return spark.read.parquet(f"{run_folder}/{name}")
 
     producers: dict[str, Callable[[], DataFrame]] = {
         "clean_crew_roster": lambda: cleaning.clean_crew_roster(raw["crew_roster"]),
@@ -106,10 +96,9 @@ def run_daily_job(
     }
     counts = []
     for name in names:
-        rec = store.committed(name)
-        if rec is None or rec.get("tag") != tag:
-            rec = store.write(name, producers[name](), tag=tag)
-        counts.append((name, int(rec["rows"])))
+        if not is_complete(spark, f"{run_folder}/{name}"):
+            producers[name]().write.mode("overwrite").parquet(f"{run_folder}/{name}")
+        counts.append((name, rd(name).count()))
         if after_stage is not None:
             after_stage(name)
     return spark.createDataFrame(counts, "table_name string, row_count bigint").where(

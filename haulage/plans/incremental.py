@@ -1,128 +1,147 @@
-"""Incremental maintenance of the rounds and cycles tables, one batch of raw rows at a time.
+"""Rounds, cycles and reports kept current without reading all history again.
 
-Both stores keep a small, mergeable state next to their output table:
-
-* rounds: the surviving cleaned refuel row of every key (the survivor rule
-  takes a maximum, so merging survivors with new rows gives the survivors
-  of all rows);
-* cycles: the unfilled wide readings of every cycle (greatest reading per
-  parameter, again a maximum).
-
-A merge recomputes only the trucks the batch touches and replaces their
-rows; merging the same rows twice changes nothing.  Every table version is
-committed all-or-nothing, so readers always see a consistent table.
+Two small states grow with each delivery: the surviving refuel row of every
+key, and the greatest reading of every cycle and parameter.  Both take a
+maximum, so the order of deliveries doesn't matter and merging the same rows
+twice changes nothing.  All tables lie in buckets of trucks, and an update
+works out again only the buckets that its rows touch.
 """
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulage.functions import strip_trailing_zero
 from haulage.operators import keep_greatest
-from haulage.plans import cleaning, cycles, refuels
+from haulage.plans import cleaning, cycles, fuel, refuels, reports, roster, units
 from haulage.plans.cleaning import REFUEL_KEYS, REFUEL_LOG_COLUMNS, REFUEL_SURVIVOR_ORDER
-from haulage.sources.store import TableStore
+from haulage.plans.raw import RawTables
+from haulage.sources.buckets import BucketTable, bucket_of, buckets_of
+
+CODE, SERIAL = "dumptruck_code", "dumptruck_serial_number"
+
+
+class FleetStore:
+    """Stored tables of a fleet, each equal to the batch table over all rows delivered so far.
+
+    ``raw`` gives the register, roster and calendar; its refuels and readings
+    are not read.  Refuels, rounds and their metrics are stored by truck code;
+    readings, cycles and shift metrics by serial.  Updates take the name of a
+    run, which stays the same when one is repeated after a failure.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, raw: RawTables):
+        self.raw = raw
+        self.register = cleaning.clean_unit_register(raw.unit_register)
+        self._refuels = BucketTable(spark, folder, "refuel_survivors", strip_trailing_zero(CODE), lambda: cleaning.clean_refuel_log(raw.refuel_log).schema)
+        self._readings = BucketTable(spark, folder, "wide_readings", SERIAL, lambda: _wide_parts(raw.truck_readings).schema)
+        self._rounds = BucketTable(spark, folder, "refuel_rounds", CODE, lambda: self._new_rounds([]).schema)
+        self._cycles = BucketTable(spark, folder, "haul_cycles", SERIAL, lambda: self._new_cycles([]).schema)
+        self._round_metrics = BucketTable(spark, folder, "round_metrics", CODE, lambda: self._new_round_metrics([], []).schema)
+        self._shift_metrics = BucketTable(spark, folder, "shift_metrics", SERIAL, lambda: self._new_shift_metrics([]).schema)
+
+    @cached_property
+    def trucks(self) -> DataFrame:
+        return units.truck_dimension(self.register)
+
+    @cached_property
+    def calendar(self) -> DataFrame:
+        return cleaning.clean_shift_calendar(self.raw.shift_calendar)
+
+    @cached_property
+    def shifts(self) -> DataFrame:
+        return roster.roster_shift_windows(cleaning.clean_crew_roster(self.raw.crew_roster), self.calendar)
+
+    @cached_property
+    def assignments(self) -> DataFrame:
+        return roster.shift_assignments(self.shifts, self.trucks, units.excavator_dimension(self.register))
 
-CYCLE_KEYS = ["dumptruck_serial_number", "dumptruck_model", "customer_name"]
+    # The stored tables.
 
+    def rounds(self, codes: list[int] | None = None) -> DataFrame:
+        return self._rounds.read(codes)
 
-def _null_safe_cond(left_cols: list[str], right_cols: list[str]):
-    cond = None
-    for a, b in zip(left_cols, right_cols):
-        e = F.col(a).eqNullSafe(F.col(b))
-        cond = e if cond is None else cond & e
-    return cond
+    def cycles(self, serials: list[int] | None = None) -> DataFrame:
+        return self._cycles.read(serials)
 
+    def payload_report(self) -> DataFrame:
+        return reports.payload_report(self._shift_metrics.read())
 
-def _semi(df: DataFrame, keys: DataFrame, cols: list[str], how: str) -> DataFrame:
-    k = keys.select(*[F.col(c).alias(f"_k_{c}") for c in cols]).distinct()
-    return df.join(k, _null_safe_cond(cols, [f"_k_{c}" for c in cols]), how)
+    def fuel_ratio_report(self) -> DataFrame:
+        return reports.fuel_ratio_report(self._round_metrics.read())
 
+    # What the buckets of each table hold, worked out from the tables before it.
 
-class RefuelRoundsStore:
-    """Stored refuel rounds kept equal to ``refuel_rounds`` over all rows merged so far."""
+    def _new_rounds(self, codes: list[int]) -> DataFrame:
+        return refuels.refuel_rounds(refuels.refuel_events(self._refuels.read(codes)), self.trucks)
 
-    STATE = "refuel_survivors"
-    OUTPUT = "refuel_rounds"
+    def _new_cycles(self, serials: list[int]) -> DataFrame:
+        return cycles.haul_cycles(cycles.fill_measures(self._readings.read(serials)), self.trucks, self.calendar)
 
-    def __init__(self, spark: SparkSession, root: str, trucks: DataFrame):
-        self.spark = spark
-        self.store = TableStore(spark, root)
-        self.trucks = trucks
+    def _new_shift_metrics(self, serials: list[int]) -> DataFrame:
+        return fuel.shift_metrics(fuel.cycle_assignments(self.cycles(serials), self.assignments))
 
-    def rounds(self) -> DataFrame:
-        if self.store.committed(self.OUTPUT) is None:
-            return refuels.refuel_rounds(
-                refuels.refuel_events(self._empty_state()), self.trucks
-            )
-        return self.store.read(self.OUTPUT)
+    def _new_round_metrics(self, codes: list[int], serials: list[int]) -> DataFrame:
+        of_trucks = self.cycles(serials).where(bucket_of(CODE).isin(*codes))
+        return fuel.round_metrics(fuel.round_cycle_fuel(fuel.cycles_in_rounds(self.rounds(codes), of_trucks), self.assignments))
 
-    def _empty_state(self) -> DataFrame:
-        schema = "dumptruck_code string, refuel_date timestamp_ntz, refuel_time_offset string, refuel_shift string, refuel_qty double, customer string"
-        return self.spark.createDataFrame([], schema)
+    # Updates.
 
-    def merge(self, raw_rows: DataFrame) -> None:
-        """Merge a batch of raw refuel-log rows."""
+    def merge_refuels(self, raw_rows: DataFrame, run: str) -> list[int]:
+        """Add raw refuel rows and bring the rounds up to date; returns the touched buckets of codes."""
         fresh = cleaning.clean_refuel_log(raw_rows)
-        old = self.store.read(self.STATE) if self.store.committed(self.STATE) else self._empty_state()
-        merged = keep_greatest(old.unionByName(fresh), REFUEL_KEYS, REFUEL_SURVIVOR_ORDER).select(*REFUEL_LOG_COLUMNS.values())
-        self.store.write(self.STATE, merged)
-        state = self.store.read(self.STATE)
-        touched = fresh.select(strip_trailing_zero(F.col("dumptruck_code")).alias("dumptruck_code")).distinct()
-        events = refuels.refuel_events(state).join(touched, "dumptruck_code", "left_semi")
-        recomputed = refuels.refuel_rounds(events, self.trucks)
-        kept = self.rounds().join(touched, "dumptruck_code", "left_anti")
-        self.store.write(self.OUTPUT, kept.unionByName(recomputed))
-
-
-class HaulCycleStore:
-    """Stored haul cycles kept equal to ``haul_cycles`` over all readings merged so far."""
-
-    STATE = "wide_readings"
-    OUTPUT = "haul_cycles"
-
-    def __init__(self, spark: SparkSession, root: str, trucks: DataFrame, calendar: DataFrame):
-        self.spark = spark
-        self.store = TableStore(spark, root)
-        self.trucks = trucks
-        self.calendar = calendar
-
-    def _stored_cycles(self) -> DataFrame | None:
-        return self.store.read(self.OUTPUT) if self.store.committed(self.OUTPUT) else None
-
-    def cycles(self) -> DataFrame:
-        """The maintained table, with the published columns."""
-        stored = self._stored_cycles()
-        if stored is None:
-            return self.spark.createDataFrame([], self._cycle_schema()).drop("customer_name")
-        return stored.drop("customer_name")
-
-    def _cycle_schema(self):
-        from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampNTZType
-
-        fields = []
-        for c in cycles.CYCLE_COLUMNS:
-            if c.endswith("_time") and c not in cycles.MEASURE_COLUMNS:
-                fields.append(StructField(c, TimestampNTZType()))
-            elif c in cycles.MEASURE_COLUMNS:
-                fields.append(StructField(c, DoubleType()))
-            else:
-                fields.append(StructField(c, StringType()))
-        return StructType(fields + [StructField("customer_name", StringType())])
-
-    def merge(self, raw_rows: DataFrame) -> None:
-        """Merge a batch of raw telemetry rows: new cycles, later readings and changed cycle ends."""
-        part = cycles.wide_payloads(cleaning.clean_truck_readings(raw_rows, distinct=False), fill=False)
-        if self.store.committed(self.STATE):
-            merged = cycles.combine_wide(self.store.read(self.STATE).unionByName(part))
-        else:
-            merged = part
-        self.store.write(self.STATE, merged)
-        state = self.store.read(self.STATE)
-        touched = part.select(*CYCLE_KEYS).distinct()
-        wide = cycles.fill_measures(_semi(state, touched, CYCLE_KEYS, "left_semi"))
-        recomputed = cycles.haul_cycles(wide, self.trucks, self.calendar, keep_customer_name=True)
-        stored = self._stored_cycles()
-        result = recomputed if stored is None else _semi(stored, touched, CYCLE_KEYS, "left_anti").unionByName(recomputed)
-        self.store.write(self.OUTPUT, result)
+        codes = buckets_of(fresh, strip_trailing_zero(CODE))
+        merged = keep_greatest(self._refuels.read(codes).unionByName(fresh), REFUEL_KEYS, REFUEL_SURVIVOR_ORDER)
+        self._refuels.replace(merged, codes, run)
+        self._rounds.replace(self._new_rounds(codes), codes, run)
+        return codes
+
+    def merge_readings(self, raw_rows: DataFrame, run: str) -> list[int]:
+        """Add raw telemetry rows and bring the cycles up to date; returns the touched buckets of serials."""
+        fresh = _wide_parts(raw_rows)
+        serials = buckets_of(fresh, SERIAL)
+        self._readings.replace(cycles.combine_wide(self._readings.read(serials).unionByName(fresh)), serials, run)
+        self._cycles.replace(self._new_cycles(serials), serials, run)
+        return serials
+
+    def update_payload_report(self, serials: list[int], run: str) -> None:
+        self._shift_metrics.replace(self._new_shift_metrics(serials), serials, run)
+
+    def update_fuel_ratio_report(self, codes: list[int], run: str) -> None:
+        serials = buckets_of(self.trucks.where(bucket_of(CODE).isin(*codes)), SERIAL)
+        self._round_metrics.replace(self._new_round_metrics(codes, serials), codes, run)
+
+    def codes_of(self, serials: list[int]) -> list[int]:
+        """Buckets of the codes of all trucks whose serials lie in the buckets ``serials``."""
+        return buckets_of(self.trucks.where(bucket_of(SERIAL).isin(*serials)), CODE)
+
+    def register_units(self, raw_rows: DataFrame, run: str) -> None:
+        """Add late rows to the register and work out again only what their machines touch.
+
+        A late truck touches its rounds and cycles; the reports also change
+        for the trucks that the roster ever gave a late excavator.  All other
+        buckets keep their files.
+        """
+        late = cleaning.clean_unit_register(raw_rows)
+        late_trucks, late_excavators = units.truck_dimension(late), units.excavator_dimension(late)
+        served = self.shifts.join(late_excavators.select("excavator_code"), "excavator_code", "left_semi").select("dumptruck_code")
+        self.register = self.register.unionByName(late).distinct()
+        for name in ("trucks", "assignments"):
+            self.__dict__.pop(name, None)
+        codes, serials = buckets_of(late_trucks, CODE), buckets_of(late_trucks, SERIAL)
+        self._rounds.replace(self._new_rounds(codes), codes, run)
+        self._cycles.replace(self._new_cycles(serials), serials, run)
+        named = late_trucks.select("dumptruck_code").union(served)
+        if self._round_metrics.is_stored:
+            self.update_fuel_ratio_report(buckets_of(named, CODE), run)
+        if self._shift_metrics.is_stored:
+            of_named = self.trucks.join(named, "dumptruck_code", "left_semi")
+            self.update_payload_report(buckets_of(of_named, SERIAL), run)
+
+
+def _wide_parts(raw_rows: DataFrame) -> DataFrame:
+    """Raw telemetry as wide rows that later readings can be added to."""
+    return cycles.wide_payloads(cleaning.clean_truck_readings(raw_rows, distinct=False), fill=False)

@@ -2,7 +2,7 @@
 
 from haulage.sources.schemas import RAW_TABLES, RAW_SCHEMAS, raw_schema
 from haulage.sources.io import read_dataset, read_raw_table, stored, write_dataset
-from haulage.sources.store import TableStore
+from haulage.sources.buckets import BucketTable
 
 __all__ = [
     "RAW_TABLES",
@@ -12,5 +12,5 @@ __all__ = [
     "read_raw_table",
     "stored",
     "write_dataset",
-    "TableStore",
+    "BucketTable",
 ]

@@ -1,12 +1,9 @@
-import os
-
 import pytest
 from pyspark.sql import functions as F
 
 from haulage.functions.times import add_minutes, clock_to_minutes
 from haulage.plans.raw import load_one
 from haulage.sources.io import read_dataset, write_dataset
-from haulage.sources.store import TableStore
 
 
 def test_partition_values_keep_their_type(spark, tmp_path):
@@ -24,30 +21,6 @@ def test_every_whole_clock_is_a_time(spark):
     assert late.where("t > timestamp_ntz'9999-12-31'").count() == 1
 
 
-def test_a_stopped_commit_leaves_the_version_before(spark, tmp_path, monkeypatch):
-    store = TableStore(spark, str(tmp_path))
-    assert store.committed("t") is None
-    store.write("t", spark.range(3))
-    with monkeypatch.context() as m:
-        m.setattr(TableStore, "_commit", lambda *_: (_ for _ in ()).throw(OSError("stopped")))
-        with pytest.raises(OSError, match="stopped"):
-            store.write("t", spark.range(5))
-    assert store.read("t").count() == 3
-    # A stop while the marker is written leaves an unnamed part of it.
-    (tmp_path / "_committed/t/part.new").write_text("{")
-    assert store.read("t").count() == 3
-    store.write("t", spark.range(7))
-    assert store.read("t").count() == 7
-    markers = sorted(x for x in os.listdir(tmp_path / "_committed/t") if x.endswith(".json") and not x.startswith("."))
-    (tmp_path / "_committed/t" / markers[-1]).write_text("")
-    (tmp_path / "_committed/t" / f".{markers[-1]}.crc").unlink(missing_ok=True)
-    assert store.read("t").count() == 3
-    (tmp_path / "_committed/t" / markers[0]).write_text("")
-    (tmp_path / "_committed/t" / f".{markers[0]}.crc").unlink(missing_ok=True)
-    with pytest.raises(RuntimeError, match="no readable commit"):
-        store.read("t")
-
-
 def test_the_plan_does_not_depend_on_the_input_size(spark, data_dir):
     plan = load_one(spark, f"{data_dir}/sf0.001", "truck_readings")._jdf.queryExecution().toString()
     assert "Repartition" not in plan and "Exchange" not in plan
@@ -78,18 +51,3 @@ def test_formats(spark, tmp_path):
         with pytest.raises(ValueError, match="unsupported format"):
             use()
     assert not (tmp_path / "x").exists()
-
-
-def test_only_an_unfinished_run_is_resumed(spark, tmp_path):
-    from haulage.plans.daily import _run_tag
-
-    store, names = TableStore(spark, str(tmp_path)), ("first", "last")
-    run = _run_tag(store, names, "inputs:")
-    store.write("first", spark.range(1), tag=run)
-    assert _run_tag(store, names, "inputs:") == run
-    assert _run_tag(store, names, "other:") != run
-    store.write("last", spark.range(1), tag=run)
-    again = _run_tag(store, names, "inputs:")
-    assert again != run and again.startswith("inputs:")
-    store.write("first", spark.range(1), tag=again)
-    assert _run_tag(store, names, "inputs:") == again
