@@ -1,41 +1,38 @@
-"""Byte-level BPE encoding and decoding in DataFrame functions alone.
-
-A text is split into words by the vocabulary's pattern.  A word becomes an
-array of its bytes, and a fold over that array joins, step by step, the
-neighbours whose union has the lowest rank.  Every distinct frequent word is
-folded once for the whole corpus; its ids and the ranks travel in the plan as
-literal tables.  Other words are folded where they stand, so results don't
-depend on which words are frequent.
-
-Bytes are held as characters from U+0000 to U+00FF, which keeps pieces that
-are no valid UTF-8 joinable in linear time.  A fold takes time by the square
-of a word's bytes: a word of 20,000 letters without a break takes seconds.
+"""Byte-level BPE encoding and decoding by a table of ranks.
+
+A text is split into words, and a word becomes an array of its bytes.  A fold
+over that array joins, step by step, the neighbours whose union has the lowest
+rank.  Each distinct word is folded once: the corpus' frequent words by
+higher-order functions in Spark, with the ranks as a literal map in the plan,
+and any other word by the worker that first meets it.  Which words are
+frequent changes no result.
 """
 
 from __future__ import annotations
 
 import base64
+import heapq
 import json
 import os
-import sys
 import zlib
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 
-import tiktoken
+import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Entries of the literal table of words; the most frequent ones of a corpus.
+from haulage.llm.tokens import BYTE_LEVEL_SPLIT, id_bytes
+
+# Words that Spark encodes for all workers, and words that a worker keeps besides.
 FREQUENT_WORDS = 50_000
-LONGEST_FREQUENT_WORD = 64
+WORKER_WORDS = 300_000
+LONGEST_KEPT_WORD = 64
 # Small maps that a literal table consists of.
 BUCKETS = 8_192
 # The rank of a pair that no entry of the vocabulary holds.
 NO_RANK = 2**31 - 1
 
-# White space as the encoder library knows it, for use in a character class.
-SPACES = r"\x09-\x0D\x20\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
-
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """Byte strings and their ranks from a ``.tiktoken`` file."""
@@ -43,33 +40,6 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
 
 
-def _unknown_to_java(spark: SparkSession, kind: str) -> str:
-    """Characters of a Unicode class that the encoder library knows and this Java version doesn't, as regex ranges."""
-    every = "".join(map(chr, [*range(0xD800), *range(0xE000, sys.maxunicode + 1)]))
-    single = {bytes([b]): b for b in range(256)}
-    library = tiktoken.Encoding("class", pat_str=rf"\p{{{kind}}}+", mergeable_ranks=single, special_tokens={})
-    left = spark.range(1).select(F.regexp_replace(F.lit(every), rf"\p{{{kind}}}+", "").alias("left")).first().left
-    ranges: list[list[int]] = []
-    for c in sorted(map(ord, set(left) & set(bytes(library.encode_ordinary(every)).decode()))):
-        if ranges and ranges[-1][1] == c - 1:
-            ranges[-1][1] = c
-        else:
-            ranges.append([c, c])
-    return "".join(rf"\x{{{a:x}}}-\x{{{b:x}}}" for a, b in ranges)
-
-
-def word_pattern(spark: SparkSession) -> str:
-    """The split of byte-level vocabularies for Java's regular expressions.
-
-    Letters and numbers are those of the encoder library's Unicode version.
-    """
-    letters, numbers = (_unknown_to_java(spark, kind) for kind in "LN")
-    # The outer range spares common characters the search through the newer ones.
-    letter, number = (rf"[\p{{{kind}}}" + (rf"[\x{{80}}-\x{{10ffff}}&&[{new}]]" if new else "") + "]" for kind, new in (("L", letters), ("N", numbers)))
-    other = rf"[^{SPACES}\p{{L}}\p{{N}}{letters}{numbers}]"
-    return rf"'s|'t|'re|'ve|'m|'ll|'d| ?{letter}+| ?{number}+| ?{other}+|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+"
-
-
 def literal_table(entries: Mapping[str, object], value_type: str) -> Column:
     """A literal table of texts and their values, for :func:`look_up`.
 
@@ -131,52 +101,87 @@ def word_ids(word: Column, ranks: Column) -> Column:
     return _with(F.decode(word.cast("binary"), "ISO-8859-1"), ids)
 
 
-def frequent_words(words: Column, docs: DataFrame, ranks: Mapping[bytes, int]) -> dict[str, list[int]]:
+def frequent_words(docs: DataFrame, ranks: Mapping[bytes, int], text_col: str = "text") -> dict[str, list[int]]:
     """Ids of the corpus' most frequent words, ``FREQUENT_WORDS`` at most."""
+    words = F.regexp_extract_all(F.col(text_col), F.lit(BYTE_LEVEL_SPLIT), F.lit(0))
     counted = docs.select(F.explode(words).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
-    top = counted.where((F.col("n") > 1) & (F.length("word") <= LONGEST_FREQUENT_WORD)).orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS)
+    top = counted.where((F.col("n") > 1) & (F.length("word") <= LONGEST_KEPT_WORD)).orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS)
     ids = _with(rank_table(ranks), lambda table: word_ids(F.col("word"), table))
     return {r.word: r.ids for r in top.select("word", ids.alias("ids")).collect()}
 
 
-def encoded(docs: DataFrame, ranks: Mapping[bytes, int], text_col: str = "text", ids_col: str = "ids") -> DataFrame:
-    """``docs`` with the ids of every text under ``ranks``; null and empty texts have none.
-
-    Words are encoded separately, without special tokens.
+def folded(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
+    """:func:`word_ids` of a single word, in time that hardly grows faster than the word."""
+    if word in ranks:
+        return [ranks[word]]
+    size = len(word)
+    # Where the piece that starts at a byte ends (0: no piece starts there), and where the piece before it starts.
+    end, before = list(range(1, size + 1)), list(range(-1, size - 1))
+    pairs = [(ranks[word[i : i + 2]], i, i + 2) for i in range(size - 1) if word[i : i + 2] in ranks]
+    heapq.heapify(pairs)
+    while pairs:
+        _, start, stop = heapq.heappop(pairs)
+        middle = end[start]
+        if not middle or middle == size or end[middle] != stop:
+            continue
+        end[start], end[middle] = stop, 0
+        if stop < size:
+            before[stop] = start
+            if (rank := ranks.get(word[start : end[stop]])) is not None:
+                heapq.heappush(pairs, (rank, start, end[stop]))
+        if before[start] >= 0 and (rank := ranks.get(word[before[start] : stop])) is not None:
+            heapq.heappush(pairs, (rank, before[start], stop))
+    out, at = [], 0
+    while at < size:
+        out.append(ranks[word[at : end[at]]])
+        at = end[at]
+    return out
+
+
+def encode_and_decode(docs: DataFrame, ranks: Mapping[bytes, int], text_col: str = "text") -> Column:
+    """Ids of ``text_col`` under ``ranks`` (little-endian unsigned 32-bit) and the bytes they stand for.
+
+    Words are encoded separately, without special tokens.  Null and empty
+    texts have no ids.
     """
-    words = F.regexp_extract_all(F.coalesce(F.col(text_col), F.lit("")), F.lit(word_pattern(docs.sparkSession)), F.lit(0))
-    tables = F.struct(rank_table(ranks).alias("ranks"), literal_table(frequent_words(words, docs, ranks), "array<int>").alias("words"))
-
-    def ids(table: Column) -> Column:
-        return F.transform(words, lambda word: F.coalesce(look_up(table.words, word), word_ids(word, table.ranks)))
-
-    return docs.withColumn(ids_col, F.flatten(_with(tables, ids)))
-
-
-def _joined(ids: Column, pieces: list[bytes]) -> Column:
-    table = F.from_json(F.lit(json.dumps([x.decode("latin-1") for x in pieces])), "array<string>")
-    return F.encode(F.array_join(F.transform(ids, lambda i: F.get(table, i)), ""), "ISO-8859-1")
-
-
-def decoded(ids: Column, ranks: Mapping[bytes, int]) -> Column:
-    """The bytes that ``ids`` stand for."""
-    tokens = {rank: token for token, rank in ranks.items()}
-    return _joined(ids, [tokens.get(i, b"") for i in range(max(tokens) + 1)])
-
-
-def packed(ids: Column, size: int) -> Column:
-    """``ids`` below ``size`` as little-endian unsigned 32-bit integers."""
-    return _joined(ids, [i.to_bytes(4, "little") for i in range(size)])
+    frequent = {word: id_bytes(ids) for word, ids in frequent_words(docs, ranks, text_col).items()}
+    shared = docs.sparkSession.sparkContext.broadcast((dict(ranks), frequent))
+
+    @F.pandas_udf("ids binary, decoded binary")
+    def convert(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        ranks, frequent = shared.value
+        pieces = {rank: token for token, rank in ranks.items()}
+        split, known = regex.compile(BYTE_LEVEL_SPLIT).findall, dict(frequent)
+
+        def encode(text: str) -> bytes:
+            nonlocal known
+            if len(known) > FREQUENT_WORDS + WORKER_WORDS:
+                known = dict(frequent)
+            words = split(text)
+            found = list(map(known.get, words))
+            if None in found:
+                for i, ids in enumerate(found):
+                    if ids is None:
+                        word = words[i]
+                        found[i] = ids = known.get(word) or id_bytes(folded(word.encode(), ranks))
+                        if len(word) <= LONGEST_KEPT_WORD:
+                            known[word] = ids
+            return b"".join(found)
+
+        for batch in batches:
+            ids = [encode(text or "") for text in batch]
+            yield pd.DataFrame({"ids": ids, "decoded": [b"".join(map(pieces.__getitem__, memoryview(x).cast("I"))) for x in ids]})
+
+    return convert(F.col(text_col))
 
 
 def rank_encoded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Token count and digests of the ids and the decoded bytes of every document."""
     docs = spark.read.parquet(os.path.join(source_dir, "documents.parquet")).select("doc_id", "text")
     ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    ids = F.col("ids")
-    return encoded(docs, ranks).select(
+    return docs.select("doc_id", encode_and_decode(docs, ranks).alias("c")).select(
         "doc_id",
-        F.size(ids).cast("long").alias("n_tokens"),
-        F.sha2(packed(ids, max(ranks.values()) + 1), 256).alias("ids_sha256"),
-        F.sha2(decoded(ids, ranks), 256).alias("decoded_sha256"),
+        (F.octet_length("c.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("c.ids", 256).alias("ids_sha256"),
+        F.sha2("c.decoded", 256).alias("decoded_sha256"),
     )
