@@ -119,28 +119,47 @@ def is_apart(name: str, attributes: str, in_article: bool) -> bool:
 
 def decide(block: Block) -> bool | None:
     """Whether a block is main text, as far as it shows by itself."""
-    if block.apart or block.linked > LINK_SHARE * len(block.text):
+    if block.linked > LINK_SHARE * len(block.text):
         return False
-    if block.article:
-        return True
     if len(block.text) < LONG_BLOCK:
         return None
     words = block.text.lower().split()
-    return sum(w.strip(".,;:!?") in STOP_WORDS for w in words) >= STOP_SHARE * len(words)
+    if sum(w.strip(".,;:!?") in STOP_WORDS for w in words) >= STOP_SHARE * len(words):
+        return True
+    # Inside an article, long text without stop words may be a table, code or another language.
+    return None if block.article else False
 
 
-def main_blocks(page: str) -> list[str]:
-    """Blocks of the main text.  An undecided block follows the nearest decided one, the later one at a tie."""
-    found = blocks(page)
-    labels = [decide(x) for x in found]
+def follow(labels: list[bool | None]) -> list[bool]:
+    """Labels in which undecided blocks take that of the nearest decided one, main text at a tie."""
     before, after = [], []
-    for out, order in ((before, range(len(found))), (after, range(len(found) - 1, -1, -1))):
-        label, distance = False, len(found)
-        for i in order:
-            label, distance = (labels[i], 0) if labels[i] is not None else (label, distance + 1)
-            out.append((distance, label))
-    after.reverse()
-    return [x.text for x, b, a in zip(found, before, after, strict=True) if (a if a[0] <= b[0] else b)[1]]
+    for out, order in ((before, labels), (after, reversed(labels))):
+        nearest, distance = False, len(labels)
+        for label in order:
+            nearest, distance = (label, 0) if label is not None else (nearest, distance + 1)
+            out.append((distance, nearest))
+    return [min(near, key=lambda x: (x[0], not x[1]))[1] for near in zip(before, reversed(after), strict=True)]
+
+
+def main_blocks(page: str) -> list[str]:
+    """Blocks of the main text, in page order.
+
+    Blocks that are apart go first: an advert says nothing about the heading
+    beside it.  Blocks of an article follow only each other.  Where no block is
+    sure to be main text, as in a short note or a language without known stop
+    words, all stay that are not mostly links.
+    """
+    found = [x for x in blocks(page) if not x.apart]
+    kept: set[int] = set()
+    for article in (True, False):
+        part = [i for i, x in enumerate(found) if x.article == article]
+        labels = [decide(found[i]) for i in part]
+        if True in labels:
+            labels = follow(labels)
+        elif not kept:
+            labels = [found[i].linked <= LINK_SHARE * len(found[i].text) for i in part]
+        kept.update(i for i, label in zip(part, labels, strict=True) if label)
+    return [x.text for i, x in enumerate(found) if i in kept]
 
 
 def main_text(page: Column) -> Column:
