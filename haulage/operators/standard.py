@@ -15,18 +15,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulage.functions.numbers import parse_decimal, parse_whole
-from haulage.functions.text import has_text, normalize_text, unquoted_text
+from haulage.functions.text import has_text, unquoted_text
 from haulage.functions.times import parse_time
 from haulage.operators.dedupe import keep_greatest
 
-# Declared type names and how a raw text becomes a value; what does not convert is null.
+# Declared type names and how a text without outer quotes becomes a value; what does not convert is null.
 TEXT_TYPE = "string"
 PARSERS = {
-    "int": lambda c, _: parse_whole(unquoted_text(c)),
-    "int64": lambda c, _: parse_whole(unquoted_text(c)),
-    "float": lambda c, _: parse_decimal(unquoted_text(c)),
-    "float64": lambda c, _: parse_decimal(unquoted_text(c)),
-    "datetime64[ns]": lambda c, pattern: parse_time(unquoted_text(c), pattern),
+    "int": lambda c, _: parse_whole(c),
+    "int64": lambda c, _: parse_whole(c),
+    "float": lambda c, _: parse_decimal(c),
+    "float64": lambda c, _: parse_decimal(c),
+    "datetime64[ns]": lambda c, pattern: parse_time(c, pattern),
 }
 
 
@@ -77,14 +77,23 @@ def raw_columns(df: DataFrame, declared: Declaration) -> dict[str, Column]:
     return {c: found[c] for c in declared.keep or found}
 
 
-def cast_declared(raw: Mapping[str, Column], declared: Declaration) -> dict[str, Column]:
-    """Each column's value: the text rule for texts, else the parse of its declared type."""
+def _parsed(name: str, text: Column, declared: Declaration) -> Column:
+    """The value of a text without outer quotes: in lower case, or the parse of its declared type."""
+    parse = PARSERS.get(declared.types.get(name, TEXT_TYPE))
+    return parse(text, declared.formats.get(name)) if parse else F.lower(text)
 
-    def value(name: str, c: Column) -> Column:
-        parse = PARSERS.get(declared.types.get(name, TEXT_TYPE))
-        return parse(c.cast("string"), declared.formats.get(name)) if parse else normalize_text(c.cast("string"))
 
-    return {name: value(name, c) for name, c in raw.items()}
+def select_typed(df: DataFrame, declared: Declaration, raw: Mapping[str, Column], kept: Mapping[str, Column] | None = None) -> DataFrame:
+    """Each declared column's value, and ``kept`` columns as they are.
+
+    Outer quotes go in a projection of their own.  In one projection with the
+    parses, the code that Spark generates for six columns grows past the
+    8,000 bytes up to which the JVM compiles a method; it then runs interpreted,
+    several times slower.
+    """
+    kept = kept or {}
+    texts = df.select(*(unquoted_text(c.cast("string")).alias(name) for name, c in raw.items()), *(c.alias(name) for name, c in kept.items()))
+    return texts.select(*(_parsed(name, F.col(f"`{name}`"), declared).alias(name) for name in raw), *(F.col(f"`{name}`") for name in kept))
 
 
 def clean_declared(df: DataFrame, declared: Declaration, distinct: bool = True) -> DataFrame:
@@ -94,13 +103,16 @@ def clean_declared(df: DataFrame, declared: Declaration, distinct: bool = True)
     results that repeats cannot change: this saves a shuffle.
     """
     raw = raw_columns(df, declared)
-    values = cast_declared(raw, declared)
+
+    def says(name: str) -> Column:
+        text = raw[name].cast("string")
+        return _parsed(name, unquoted_text(text), declared).isNotNull() if declared.types.get(name, TEXT_TYPE) != TEXT_TYPE else has_text(text)
+
     # The tests read raw values, texts first: the optimizer has little to
     # repeat when it moves the filter to the scan.
-    says = {c: has_text(raw[c].cast("string")) if declared.types.get(c, TEXT_TYPE) == TEXT_TYPE else values[c].isNotNull() for c in raw}
-    texts_first = sorted(says, key=lambda c: declared.types.get(c, TEXT_TYPE) != TEXT_TYPE)
-    rows = df.where(reduce(and_, (says[c] for c in declared.keys)) if declared.keys else reduce(or_, (says[c] for c in texts_first)))
-    typed = rows.select(*(value.alias(name) for name, value in values.items()))
+    texts_first = sorted(raw, key=lambda c: declared.types.get(c, TEXT_TYPE) != TEXT_TYPE)
+    rows = df.where(reduce(and_, map(says, declared.keys)) if declared.keys else reduce(or_, map(says, texts_first)))
+    typed = select_typed(rows, declared, raw)
     if declared.keys:
         return keep_greatest(typed, declared.keys, declared.order)
     return typed.distinct() if distinct else typed

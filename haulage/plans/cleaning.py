@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulage.operators import select_by_header
-from haulage.operators.standard import Declaration, cast_declared, clean_declared, raw_columns
+from haulage.operators.standard import Declaration, clean_declared, raw_columns, select_typed
 
 # Raw header -> clean column, in output order, per table.
 UNIT_REGISTER_COLUMNS = {
@@ -98,10 +98,7 @@ def typed_refuel_rows(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     headers = {h: h for h in REFUEL_LOG_COLUMNS}
     headers.update({c: c for c in keep if c not in headers})
     canon = select_by_header(raw, headers, required=True)
-    return canon.select(
-        *[value.alias(name) for name, value in cast_declared(raw_columns(canon, REFUEL_LOG), REFUEL_LOG).items()],
-        *[F.col(c).alias(f"_raw_{c}") for c in keep],
-    )
+    return select_typed(canon, REFUEL_LOG, raw_columns(canon, REFUEL_LOG), {f"_raw_{c}": F.col(c) for c in keep})
 
 
 def clean_refuel_log(raw: DataFrame) -> DataFrame:
@@ -116,8 +113,7 @@ def clean_refuel_log(raw: DataFrame) -> DataFrame:
 
 def typed_readings(raw: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Telemetry rows after the text rule and parses; ``extra`` raw columns pass through."""
-    values = cast_declared(raw_columns(raw, TRUCK_READINGS), TRUCK_READINGS)
-    return raw.select(*[value.alias(name) for name, value in values.items()], *extra)
+    return select_typed(raw, TRUCK_READINGS, raw_columns(raw, TRUCK_READINGS), {c: F.col(c) for c in extra})
 
 
 def clean_truck_readings(raw: DataFrame, distinct: bool = True) -> DataFrame:

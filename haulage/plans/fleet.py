@@ -2,7 +2,9 @@
 
 :class:`Fleet` builds each derived table lazily from the five raw tables
 and remembers it, so a job that needs several tables plans each upstream
-step once.  Nothing here starts a Spark job.
+step once.  Only what a later step reads twice is computed at once and stored,
+under ``spark.checkpoint.dir``: the wide telemetry behind the haul cycles, and
+the refuel rounds that cycles are matched with.
 """
 
 from __future__ import annotations
@@ -13,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from haulage.plans import cleaning, cycles, fuel, refuels, reports, roster, units
 from haulage.plans.raw import RawTables, load_raw
+from haulage.session import work_folder
+from haulage.sources.io import stored
 
 
 class Fleet:
@@ -83,7 +87,8 @@ class Fleet:
 
     @cached_property
     def haul_cycles(self) -> DataFrame:
-        return cycles.haul_cycles(self.wide_payloads, self.truck_dimension, self.clean_shift_calendar)
+        wide = stored(self.wide_payloads, work_folder(self.wide_payloads.sparkSession, "wide-payloads"))
+        return cycles.haul_cycles(wide, self.truck_dimension, self.clean_shift_calendar)
 
     @cached_property
     def cycle_shift_classification(self) -> DataFrame:
@@ -92,7 +97,8 @@ class Fleet:
     # features
     @cached_property
     def cycles_in_rounds(self) -> DataFrame:
-        return fuel.cycles_in_rounds(self.refuel_rounds, self.haul_cycles)
+        rounds = stored(self.refuel_rounds, work_folder(self.refuel_rounds.sparkSession, "refuel-rounds"))
+        return fuel.cycles_in_rounds(rounds, self.haul_cycles)
 
     @cached_property
     def round_cycle_fuel(self) -> DataFrame:

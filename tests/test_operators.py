@@ -56,6 +56,7 @@ def test_contained_join_matches_brute_force(spark):
             end = t + timedelta(hours=rng.choice([1, 5, 30, 50]))
             ivs.append((key, t, end))
             t = end
+        ivs += [(key, T0 + timedelta(days=3), T0 + timedelta(days=40)), (key, T0 - timedelta(days=365_000), T0 + timedelta(days=9)), (key, T0 + timedelta(days=9), T0)]
         for _ in range(60):
             s = T0 + timedelta(minutes=rng.randrange(0, 60 * 24 * 20))
             e = None if rng.random() < 0.1 else s + timedelta(minutes=rng.randrange(0, 300))
