@@ -52,6 +52,7 @@ class Declaration:
     keys: Sequence[str] = ()
     order: Sequence[str] = ()
     ignored: Sequence[str] = ("cols_changed",)
+    two_steps: bool = False  # see select_typed
 
     def __post_init__(self):
         unknown = {t for t in self.types.values() if t != TEXT_TYPE and t not in PARSERS}
@@ -86,14 +87,18 @@ def _parsed(name: str, text: Column, declared: Declaration) -> Column:
 def select_typed(df: DataFrame, declared: Declaration, raw: Mapping[str, Column], kept: Mapping[str, Column] | None = None) -> DataFrame:
     """Each declared column's value, and ``kept`` columns as they are.
 
-    Outer quotes go in a projection of their own.  In one projection with the
-    parses, the code that Spark generates for six columns grows past the
-    8,000 bytes up to which the JVM compiles a method; it then runs interpreted,
-    several times slower.
+    With ``two_steps``, outer quotes go in a projection of their own.  In one
+    projection with the parses, the code that Spark generates for telemetry
+    grows past the 8,000 bytes up to which the JVM compiles a method; it then
+    runs interpreted, several times slower.  Tables that are joined without being stored
+    first do better with one step: it is quicker to plan.
     """
     kept = kept or {}
-    texts = df.select(*(unquoted_text(c.cast("string")).alias(name) for name, c in raw.items()), *(c.alias(name) for name, c in kept.items()))
-    return texts.select(*(_parsed(name, F.col(f"`{name}`"), declared).alias(name) for name in raw), *(F.col(f"`{name}`") for name in kept))
+    texts = {name: unquoted_text(c.cast("string")) for name, c in raw.items()}
+    if declared.two_steps:
+        df = df.select(*(c.alias(name) for name, c in texts.items()), *(c.alias(name) for name, c in kept.items()))
+        texts, kept = ({name: F.col(f"`{name}`") for name in x} for x in (texts, kept))
+    return df.select(*(_parsed(name, c, declared).alias(name) for name, c in texts.items()), *(c.alias(name) for name, c in kept.items()))
 
 
 def clean_declared(df: DataFrame, declared: Declaration, distinct: bool = True) -> DataFrame:

@@ -75,6 +75,7 @@ TRUCK_READINGS = _declare(
     TRUCK_READINGS_COLUMNS,
     types={"cycle_start_time": "datetime64[ns]", "parameter_values": "float64"},
     formats={"cycle_start_time": "yyyy-M-d H:m:s"},
+    two_steps=True,
 )
 SHIFT_CALENDAR = _declare(SHIFT_CALENDAR_COLUMNS, types={"shift_1_hour": "int64", "shift_2_hour": "int64"})
 
