@@ -39,3 +39,14 @@ def test_forecast_reads_telemetry_once(spark, readings):
     assert forecast.count() == 14
     # What the forecast still reads are its stored days, not the readings.
     assert not set(forecast.inputFiles()) & set(readings.inputFiles())
+
+
+def test_cleaning_by_file_is_compiled(spark, readings, capsys):
+    by_file = cleaning.clean_readings_by_file(readings)
+    rows = sorted((r.source_file, r.dumptruck_serial_number, r.cycle_start_time is None, r.parameter_values) for r in by_file.collect())
+    assert rows == [("a.csv", "1.0", False, 90.0), ("b.csv", "1.0", False, 90.0), ("b.csv", "1.0", True, None)]
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        assert largest_method(by_file, capsys) <= 8000
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
