@@ -50,3 +50,10 @@ def test_cleaning_by_file_is_compiled(spark, readings, capsys):
         assert largest_method(by_file, capsys) <= 8000
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_conflicts_take_one_shuffle(spark, readings, capsys):
+    report = diagnostics.conflicting_readings_report(cleaning.clean_truck_readings(readings, distinct=False))
+    capsys.readouterr()
+    report.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
