@@ -57,3 +57,14 @@ def test_conflicts_take_one_shuffle(spark, readings, capsys):
     capsys.readouterr()
     report.explain()
     assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+
+
+def test_quarantine_is_compiled(spark, readings, capsys):
+    trucks = spark.createDataFrame([("1", "m", "pit")], "dumptruck_serial_number string, dumptruck_model string, customer_name string")
+    rejected = diagnostics.quarantine_rejected_readings(readings, trucks)
+    assert sorted(r.reason for r in rejected.collect()) == ["bad_time", "blank"]
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        assert largest_method(rejected, capsys) <= 8000
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
