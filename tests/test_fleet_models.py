@@ -98,3 +98,11 @@ def test_unit_coverage(fleet):
         ("ex1", "north pit"): (1, 0, 2, 0, 0),
         ("ex2", "north pit"): (1, 0, 1, 0, 0),
     }
+
+
+def test_anomalies_work_out_the_cycles_once(fleet):
+    cycles = fleet.haul_cycles
+    found = models.payload_anomaly_detection(cycles)
+    assert {r.reason for r in found.collect()} <= {"zero_time", "zero_payload", "payload_high", "payload_low", "cycle_time"}
+    # What is still read are the stored cycles, not the tables behind them.
+    assert not set(found.inputFiles()) & set(cycles.inputFiles())
