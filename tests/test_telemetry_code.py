@@ -68,3 +68,14 @@ def test_quarantine_is_compiled(spark, readings, capsys):
         assert largest_method(rejected, capsys) <= 8000
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_unregistered_units_are_found_in_compiled_code(spark, readings, capsys):
+    trucks = spark.createDataFrame([("2", "m", "pit")], "dumptruck_serial_number string, dumptruck_model string, customer_name string")
+    unmatched = diagnostics.unregistered_telemetry_units(wide_payloads(cleaning.clean_truck_readings(readings, distinct=False)), trucks)
+    assert [(r.dumptruck_serial_number, r.cycles) for r in unmatched.collect()] == [("1", 2)]
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        assert largest_method(unmatched, capsys) <= 8000
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
