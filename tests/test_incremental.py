@@ -69,6 +69,23 @@ def test_a_stopped_update_is_finished_by_its_repetition(spark, tmp_path):
     assert sorted(map(tuple, table.read().collect())) == [("a", 2), ("b", 2)]
 
 
+def test_a_delivery_is_parsed_once_and_its_cycles_written_once(spark, tmp_path):
+    raw = example_raw(spark)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(rows):
+        for r in rows:
+            read.add(1)
+            yield r
+
+    rows = spark.createDataFrame(raw.truck_readings.rdd.mapPartitions(counted), raw.truck_readings.schema)
+    store = FleetStore(spark, str(tmp_path), raw)
+    store.merge_readings(rows, "first")
+    assert read.value == raw.truck_readings.count()
+    assert same(store.cycles(), Fleet(raw).haul_cycles)
+    assert not (tmp_path / "runs" / "haul_cycles").exists() and not list((tmp_path / "deliveries").iterdir())
+
+
 def test_late_registration_equals_a_full_run(spark, tmp_path):
     raw = example_raw(spark)
     late = F.col("SerialNumber").isin("9001", "E2")
