@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from haulage.sources.buckets import BucketTable
 from haulage.functions.times import add_minutes, clock_to_minutes
 from haulage.plans.raw import load_one
 from haulage.sources.io import read_dataset, write_dataset
@@ -51,3 +52,11 @@ def test_formats(spark, tmp_path):
         with pytest.raises(ValueError, match="unsupported format"):
             use()
     assert not (tmp_path / "x").exists()
+
+
+def test_bucket_marks_are_made_without_python_workers(spark, tmp_path):
+    rows = spark.range(3)
+    table = BucketTable(spark, str(tmp_path), "numbers", "id", lambda: rows.schema)
+    marked = table._marked(rows, [2, 5])
+    assert sorted(r.bucket for r in marked.where("not is_row").collect()) == [2, 5]
+    assert "ExistingRDD" not in marked._jdf.queryExecution().toString()
