@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from haulage.plans import cleaning, diagnostics, models
 from haulage.plans.cycles import wide_payloads
+from haulage.plans.incremental import wide_parts_of_typed
 from haulage.sources.schemas import RAW_SCHEMAS
+from haulage.streaming.jobs import readings_stream
 
 # Made up for the test: a repeated reading, one in another file, a blank row and one with a bad time.
 ROWS = [
@@ -79,3 +81,25 @@ def test_unregistered_units_are_found_in_compiled_code(spark, readings, capsys):
         assert largest_method(unmatched, capsys) <= 8000
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_streamed_readings_are_handled_in_compiled_code(spark, readings, tmp_path, capsys):
+    trucks = spark.createDataFrame([("1", "m", "pit")], "dumptruck_serial_number string, dumptruck_model string, customer_name string")
+    cycles, reasons, sizes = [], [], []
+
+    def handle(batch, _):
+        parts, rejected = wide_parts_of_typed(batch), diagnostics.rejected_readings(batch, trucks)
+        sizes.extend(largest_method(df, capsys) for df in (parts, rejected))
+        cycles.extend((r.dumptruck_serial_number, str(r.payload)) for r in parts.collect())
+        reasons.extend(r.reason for r in rejected.collect())
+
+    raw = diagnostics.READINGS_RAW
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        sizes.append(largest_method(cleaning.typed_readings(readings, extra=raw), capsys))
+        stream = readings_stream(spark, readings.inputFiles()[0].rsplit("/", 1)[0], extra=raw)
+        stream.writeStream.foreachBatch(handle).option("checkpointLocation", str(tmp_path)).trigger(availableNow=True).start().awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert sorted(cycles) == [("1", "90.0"), ("1", "None")] and sorted(reasons) == ["bad_time", "blank"]
+    assert len(sizes) == 3 and max(sizes) <= 8000, sizes
